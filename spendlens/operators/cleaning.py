@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from ..functions.text import clean_text, digits_only, iso_date, month_start, to_decimal, to_integer
 
 
-def type_ledger(bronze: DataFrame) -> DataFrame:
+def type_ledger(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cast and clean every bronze row; no row is dropped.
 
     Text is trimmed (no-break space included) and blank text is null; integer ids
     are null when not integers, and spec, instalment and document id 0 mean none;
     region 'NA' is null; tax ids keep only digits; dates take a leading ISO date;
     a blank disallowed amount is 0; ``period`` is the first day of the accounting
-    month and ``is_office`` marks spenders without a registry id.
+    month and ``is_office`` marks spenders without a registry id. ``keep`` names
+    extra columns to carry through unchanged.
     """
     registry_id = to_integer("registry_id")
     spec_id = to_integer("spec_id")
@@ -57,6 +58,7 @@ def type_ledger(bronze: DataFrame) -> DataFrame:
         F.col("source_file"),
         F.col("ingested_at"),
         F.col("file_year"),
+        *[F.col(c) for c in keep],
     )
 
 
