@@ -29,3 +29,8 @@ def cents_to_decimal(cents: Column, scale: int = 4, precision: int = 18) -> Colu
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, null when den is 0 or null."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
+def exact_mean(total: Column, count: Column) -> Column:
+    """total / count of a money sum as a decimal with 12 places (no double rounding)."""
+    return (total.cast("decimal(28,2)") / count.cast("decimal(10,0)")).cast("decimal(38,12)")

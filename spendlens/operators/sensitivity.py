@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import cents_to_decimal, exact_median, to_cents
+from ..functions.stats import cents_to_decimal, exact_mean, exact_median, to_cents
 
 
 def baseline_cells(monthly_mart: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct comparable member-month totals, and per region-period the mean, exact median, n, min and max."""
     totals = monthly_mart.where("is_comparable").select("member_id", "region", "period", "member_month_total").distinct()
     cells = totals.groupBy("region", "period").agg(
-        (F.sum("member_month_total") / F.count(F.lit(1))).cast("decimal(38,6)").alias("mean"),
+        exact_mean(F.sum("member_month_total"), F.count(F.lit(1))).alias("mean"),
         exact_median(to_cents(F.col("member_month_total"))).alias("_median_cents"),
         F.count(F.lit(1)).alias("n"),
         F.min("member_month_total").alias("min_total"),
