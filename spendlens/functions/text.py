@@ -66,3 +66,8 @@ def month_start(year: Column, month: Column) -> Column:
 def hours_between(later: Column, earlier: Column) -> Column:
     """Fractional hours from ``earlier`` to ``later`` (timestamps)."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(3_600_000_000.0)
+
+
+def local_timestamp(value) -> Column:
+    """A wall-clock (time-zone-free) timestamp literal, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)).cast("timestamp_ntz")

@@ -116,3 +116,34 @@ def destination_parity(member_view: DataFrame, snapshots: DataFrame) -> DataFram
     published = latest_snapshot(snapshots).select(F.row_number().over(order).cast("int").alias("position"), "member_id")
     return expected.exceptAll(published).select(F.lit("expected_only").alias("side"), "position", "member_id").unionByName(
         published.exceptAll(expected).select(F.lit("published_only").alias("side"), "position", "member_id"))
+
+
+# --- reference SQL (DuckDB, over the input tables registered as views) ---------------------------
+ALERT_HISTORY_SQL = """
+SELECT member_id, min(data_as_of) AS first_alert, max(data_as_of) AS last_alert,
+       count(DISTINCT data_as_of) AS publications
+FROM alert_snapshots GROUP BY member_id
+"""
+
+PUBLICATION_HEALTH_SQL = """
+SELECT r.run_id, r.data_as_of, r.rows_received, r.rows_new, r.origin, r.run_at,
+       (SELECT count(*) FROM alert_snapshots) AS total_rows,
+       (SELECT count(DISTINCT data_as_of) FROM alert_snapshots) AS snapshots,
+       (SELECT count(*) FROM publication_runs) AS runs
+FROM publication_runs r ORDER BY r.run_at DESC, r.run_id DESC LIMIT 10
+"""
+
+AUDIT_QUEUE_SQL = """
+WITH latest AS (
+  SELECT * FROM alert_snapshots WHERE data_as_of = (SELECT max(data_as_of) FROM alert_snapshots)
+),
+last_decision AS (
+  SELECT member_id, status, note, recorded_by, recorded_at,
+         row_number() OVER (PARTITION BY member_id ORDER BY recorded_at DESC, decision_id DESC) AS rn
+  FROM auditor_decisions
+)
+SELECT l.data_as_of, l.member_id, l.member_name, l.party, l.region, l.rank, l.deviation, l.relative_deviation,
+       l.months_above, l.months, coalesce(d.status, 'pending') AS status, d.note,
+       d.recorded_by AS decided_by, d.recorded_at AS decided_at
+FROM latest l LEFT JOIN last_decision d ON d.member_id = l.member_id AND d.rn = 1
+"""

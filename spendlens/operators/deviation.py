@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import cents_to_decimal, exact_median, safe_ratio, to_cents
-from ..functions.text import hours_between
+from ..functions.text import hours_between, local_timestamp
 
 MONEY = "decimal(38,2)"
 DEVIATION = "decimal(38,4)"
@@ -113,7 +113,7 @@ def member_monthly_deviation(fact: DataFrame, target_term: int = 57, mad_scale:
 
 def affiliation_trajectory(members: DataFrame, since: datetime) -> DataFrame:
     """Per member, over versions ending after ``since``: latest name, party and region, party path, changed flag."""
-    live = members.where(~F.col("is_office") & (F.col("valid_to") > F.lit(since).cast("timestamp_ntz")))
+    live = members.where(~F.col("is_office") & (F.col("valid_to") > local_timestamp(since)))
     latest = F.struct("version", "registry_id")
     return live.groupBy("member_id").agg(
         F.max_by("member_name", latest).alias("member_name"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import member_version_key, office_version_key
 from ..functions.privacy import classify_tax_id
-from ..functions.text import trim_text
+from ..functions.text import local_timestamp, trim_text
 
 OPEN_START = datetime(1900, 1, 1)
 OPEN_END = datetime(9999, 12, 31)
@@ -56,10 +56,10 @@ def scd2_windows(versions: DataFrame) -> DataFrame:
     nxt = F.lead("started_at").over(w)
     return versions.select(
         "*",
-        F.when(F.col("version") == 1, F.lit(OPEN_START).cast("timestamp_ntz"))
+        F.when(F.col("version") == 1, local_timestamp(OPEN_START))
         .otherwise(F.col("started_at"))
         .alias("valid_from"),
-        F.coalesce(nxt, F.lit(OPEN_END).cast("timestamp_ntz")).alias("valid_to"),
+        F.coalesce(nxt, local_timestamp(OPEN_END)).alias("valid_to"),
         F.count(F.lit(1)).over(Window.partitionBy("registry_id")).cast("int").alias("version_count"),
     )
 
@@ -89,7 +89,7 @@ def member_dimension(events: DataFrame, typed_ledger: DataFrame) -> DataFrame:
         F.col("started_at"),
         F.col("valid_from"),
         F.col("valid_to"),
-        (F.col("valid_to") == F.lit(OPEN_END).cast("timestamp_ntz")).alias("is_current"),
+        (F.col("valid_to") == local_timestamp(OPEN_END)).alias("is_current"),
         F.col("version_count"),
         F.lit(False).alias("is_office"),
     )
@@ -107,8 +107,8 @@ def member_dimension(events: DataFrame, typed_ledger: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("region"),
             F.lit(None).cast("int").alias("term"),
             F.lit(None).cast("timestamp_ntz").alias("started_at"),
-            F.lit(OPEN_START).cast("timestamp_ntz").alias("valid_from"),
-            F.lit(OPEN_END).cast("timestamp_ntz").alias("valid_to"),
+            local_timestamp(OPEN_START).alias("valid_from"),
+            local_timestamp(OPEN_END).alias("valid_to"),
             F.lit(True).alias("is_current"),
             F.lit(1).alias("version_count"),
             F.lit(True).alias("is_office"),

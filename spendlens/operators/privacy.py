@@ -48,3 +48,18 @@ def personal_data_census(suppliers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("suppliers"),
         F.count_if(F.col("supplier_name").rlike("[0-9]{11}")).alias("names_with_digits"),
     )
+
+
+# --- reference SQL (DuckDB, over the input tables registered as views) ---------------------------
+MASKED_TAX_IDS_SQL = """
+WITH ids AS (SELECT DISTINCT supplier_tax_id FROM ledger_raw WHERE supplier_tax_id IS NOT NULL),
+d AS (SELECT supplier_tax_id, regexp_replace(supplier_tax_id, '[^0-9]', '', 'g') AS digits FROM ids)
+SELECT supplier_tax_id,
+  CASE
+    WHEN regexp_replace(supplier_tax_id, '^[\\t\\n\\x0B\\f\\r \\x{00A0}\\x{2007}\\x{202F}\\x{FEFF}]+|[\\t\\n\\x0B\\f\\r \\x{00A0}\\x{2007}\\x{202F}\\x{FEFF}]+$', '', 'g') = '' THEN NULL
+    WHEN length(digits) = 11 THEN '***.' || substr(digits, 4, 3) || '.' || substr(digits, 7, 3) || '-**'
+    WHEN length(digits) = 14 AND regexp_full_match(supplier_tax_id, '[0-9./\\t\\n\\x0B\\f\\r -]+') THEN supplier_tax_id
+    ELSE '[documento restrito]'
+  END AS masked
+FROM d
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.stats import exact_median
-from ..functions.text import clean_text, hours_between
+from ..functions.text import clean_text, hours_between, local_timestamp
 from .deviation import MONEY, analysis_scope
 from .fact import point_in_time_join, reference_time
 from .schemas import declared_schema
@@ -366,7 +366,7 @@ def check_known_transition(fact: DataFrame, member_id: int, switch_time: datetim
     """Entries of one member carrying the wrong party around a known switch (null never matches)."""
     t = reference_time(F.col("issue_date"), F.col("period"))
     rows = fact.where(F.col("member_id") == member_id).select("entry_key", t.alias("t"), "party_at_time")
-    switch = F.lit(switch_time).cast("timestamp_ntz")
+    switch = local_timestamp(switch_time)
     expected = F.when(F.col("t") < switch, F.lit(party_before)).otherwise(F.lit(party_after))
     wrong = F.col("party_at_time").isNull() | (F.col("party_at_time") != expected)
     return rows.select("*", expected.alias("expected_party")).where(F.col("t").isNotNull() & wrong).select(
