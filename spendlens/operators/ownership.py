@@ -28,10 +28,11 @@ def resolve_ownership(companies: DataFrame, edges: DataFrame, max_depth: int = 5
         F.col("company_id").alias("visit_id"), F.array(F.col("company_id")).alias("walk"), F.lit(1).alias("depth"),
     )
     levels = []
+    edge_cols = ["partner_type", "partner_id", "partner_name", "role", "stake_pct"]
     for _ in range(max_depth):
-        step = frontier.join(links, frontier["visit_id"] == links["company_id"], "inner").select(
-            "start_id", "legal_name", "walk", "depth",
-            links["partner_type"], links["partner_id"], links["partner_name"], links["role"], links["stake_pct"],
+        step_edges = links.select(F.col("company_id").alias("_owned"), *[F.col(c).alias(f"_e_{c}") for c in edge_cols])
+        step = frontier.join(step_edges, F.col("visit_id") == F.col("_owned"), "inner").select(
+            "start_id", "legal_name", "walk", "depth", *[F.col(f"_e_{c}").alias(c) for c in edge_cols],
         )
         step = cut_lineage(step)
         levels.append(step)
