@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# white space removed by trimming: ordinary white space, no-break spaces and the byte-order mark
-_EDGE_SPACE = "^[\\s\\u00A0\\u2007\\u202F\\uFEFF]+|[\\s\\u00A0\\u2007\\u202F\\uFEFF]+$"
+# white space removed by trimming: ASCII white space, no-break spaces and the byte-order mark
+EDGE_SPACE = " \t\n\x0b\f\r\u00a0\u2007\u202f\ufeff"
 
 
 def col_of(c) -> Column:
@@ -20,7 +20,7 @@ def col_of(c) -> Column:
 
 def trim_text(c) -> Column:
     """Strip leading and trailing white space, no-break space included."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.btrim(col_of(c), F.lit(EDGE_SPACE))
 
 
 def clean_text(c) -> Column:
