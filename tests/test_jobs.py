@@ -42,8 +42,14 @@ def test_fingerprint_keeps_person_id_out_of_bronze(spark, small_folder):
 def test_layers_reconcile(spark, request, which):
     folder = request.getfixturevalue(which)
     m = LedgerModel.from_folder(spark, folder)
-    for check in ("fact_bronze_reconciliation", "mart_fact_reconciliation", "grain_check"):
+    for check in ("fact_bronze_reconciliation", "mart_fact_reconciliation"):
         assert ledger_jobs.CHECKS[check](m).count() == 0, check
+    grain = ledger_jobs.CHECKS["grain_check"](m)
+    if which == "odd_folder":
+        # the odd tables repeat whole ledger rows, which the fact keeps: the grain check must see them
+        assert grain.where(F.col("table_name") == "expense_fact_build").count() > 0
+    else:
+        assert grain.count() == 0
     # entries without a member id form one null "member" spread over several regions; only
     # those can break the per-region allocation and the member view's spend, so the spend
     # checks run on the rows that have a member id
@@ -63,6 +69,10 @@ def test_checks_fire_on_planted_faults(spark, small_folder):
     assert ledger_jobs.quality.reconcile_fact(m.bronze, broken).count() == 1
 
 
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
 def test_stream_replay_changes_nothing(spark, small_folder):
     feed = TableFolder(spark, small_folder).read("ledger_changes")
     run = tempfile.mkdtemp(prefix="stream-")
@@ -70,14 +80,13 @@ def test_stream_replay_changes_nothing(spark, small_folder):
     for _ in range(2):
         q = C.stream_upserts(spark, f"{run}/landing", f"{run}/target", f"{run}/ckpt", f"{run}/cursor")
         q.awaitTermination(300)
-    first = C.read_target(spark, f"{run}/target")
+    first = C.read_target(spark, f"{run}/target").checkpoint()
     assert first.count() == feed.select("entry_id").distinct().count()
     # replaying every batch into the same target leaves it unchanged
     C.merge_changes(spark, f"{run}/target", spark.read.parquet(f"{run}/landing"))
     again = C.read_target(spark, f"{run}/target")
-    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
-    latest = C.latest_changes(feed).select(*C.TARGET_COLUMNS)
-    assert latest.exceptAll(again).isEmpty()
+    assert _rows(first) == _rows(again)
+    assert _rows(C.latest_changes(feed).select(*C.TARGET_COLUMNS)) == _rows(again)
 
 
 def test_late_rows_land_in_their_year(spark, small_folder):
