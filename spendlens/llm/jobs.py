@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from spendlens.llm.bpe import encode_and_decode
 from spendlens.llm.decontaminate import find_passages, hit_words
 from spendlens.llm.language import fit_languages, predict_language
+from spendlens.llm.lattice import score_texts
 from spendlens.llm.near_duplicates import near_duplicate_groups
 from spendlens.llm.sharding import ShardTree, number_slots, shard_of
+from spendlens.llm.token_files import read_token_files, write_token_files
 from spendlens.llm.toxicity import fit_severity, predict_severity
 from spendlens.llm.top_k import top_inner_products
+from spendlens.llm.warc import read_records, write_archives
+from spendlens.session import work_dir
 from spendlens.sources.tables import TableFolder
 
 SHARDS = 16
@@ -92,3 +96,23 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     rows = documents.select("doc_id", predict_severity(model, documents).alias("found"))
     return rows.select("doc_id", F.col("found.severity").alias("severity"), F.col("found.toxic").alias("toxic_probability"),
                        (F.col("found.toxic") >= 0.5).alias("toxic"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files and describe each document as read back from them."""
+    path = work_dir(spark, "token-files")
+    write_token_files(TableFolder(spark, folder).documents, path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return read_token_files(spark, path).select(
+        F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC records and describe each page as read back from the archives."""
+    return read_records(write_archives(TableFolder(spark, folder).pages, work_dir(spark, "archives")))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under word frequencies and a subword lattice; a seventh is held out of training."""
+    documents = TableFolder(spark, folder).documents.withColumn("held_out", id_bucket(7) == 2)
+    scores = score_texts(documents, documents.where(~F.col("held_out")), tokenizer_file("piece_bpe_32k.model"))
+    return scores.select("doc_id", (id_bucket(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
