@@ -105,5 +105,6 @@ def read_records(index: DataFrame) -> DataFrame:
                     ("record_type", pa.string()), ("refers_to", pa.int64())]))
                 at = to
 
-    return (index.select("path", "offset", "length").repartition("path").sortWithinPartitions("path", "offset")
+    n_files = max(1, index.select("path").distinct().count())  # index rows are small, the records behind them are not
+    return (index.select("path", "offset", "length").repartition(n_files, "path").sortWithinPartitions("path", "offset")
             .mapInArrow(read, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"))
