@@ -75,8 +75,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def id_bucket(n: int) -> Column:
-    """The document's bucket among ``n``, by checksum of its id as text; used to hold documents out of training."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+    """The document's bucket among ``n``, by checksum of its id as text (null: empty); used to hold documents out of training."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % n
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
