@@ -153,7 +153,9 @@ def member_deviation_ranking(monthly_mart: DataFrame, members: DataFrame, fact:
     )
     trajectory = affiliation_trajectory(members, term_start)
     hhi = supplier_hhi(fact, target_term)
-    ranked = stats.join(trajectory, "member_id", "left").join(hhi, "member_id", "left")
+    hhi = hhi.withColumnRenamed("member_id", "_hhi_member")  # lines without a member form a group of their own
+    ranked = stats.join(trajectory, "member_id", "left").join(
+        hhi, F.col("member_id").eqNullSafe(F.col("_hhi_member")), "left")
     # members are few (one row each): a global rank over them is a small single-partition sort
     rank = F.rank().over(Window.orderBy(F.col("cumulative_deviation").desc()))
     return ranked.select(

@@ -208,7 +208,7 @@ def wide_ledger(raw: DataFrame) -> DataFrame:
     """
     rows = coerce_with_defaults(raw).withColumn(
         "load_year", F.regexp_extract("source_file", r"([0-9]{4})", 1).try_cast("int"))
-    latest = F.struct((-F.col("load_year")).alias("y"), F.col("_name").alias("n"))
+    latest = F.struct((-F.col("load_year")).alias("y"), F.col("_name").isNull().alias("none"), F.col("_name").alias("n"))
     names = rows.select("member_id", "load_year", F.col("member_name").alias("_name")).groupBy("member_id").agg(
         F.min_by("_name", latest).alias("member_name"))
     cats = rows.where(F.col("category_id").isNotNull()).select(

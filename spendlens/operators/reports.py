@@ -124,11 +124,11 @@ WITH coerced AS (
 ),
 kept AS (SELECT * FROM coerced WHERE member_id IS NOT NULL),
 names AS (
-  SELECT member_id, first(member_name ORDER BY load_year DESC, member_name ASC NULLS FIRST) AS member_name
+  SELECT member_id, first(member_name ORDER BY load_year DESC, member_name ASC NULLS LAST) AS member_name
   FROM kept GROUP BY member_id
 ),
 cats AS (
-  SELECT category_id, first(category_name ORDER BY load_year DESC, category_name ASC NULLS FIRST) AS category_name
+  SELECT category_id, first(category_name ORDER BY load_year DESC, category_name ASC NULLS LAST) AS category_name
   FROM kept WHERE category_id IS NOT NULL GROUP BY category_id
 ),
 wide AS (

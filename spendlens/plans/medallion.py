@@ -17,6 +17,7 @@ from ..config import DEFAULT_PARAMS, LedgerParams
 from ..operators import cleaning, deviation, dimensions, fact as fact_ops, metrics
 from ..sources import bronze as bronze_src
 from ..sources import history as history_src
+from ..session import work_dir
 from ..sources.tables import TableFolder
 
 
@@ -64,7 +65,10 @@ class LedgerModel:
 
     @cached_property
     def members(self) -> DataFrame:
-        return dimensions.member_dimension(self.events, self.typed)
+        """Written and read back, so that the planner knows its size and can broadcast it instead of shuffling the ledger."""
+        path = work_dir(self.spark, "members")
+        dimensions.member_dimension(self.events, self.typed).write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def calendar(self) -> DataFrame:

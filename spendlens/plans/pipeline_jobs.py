@@ -13,7 +13,7 @@ from ..session import ensure_checkpoint_dir, work_dir
 from ..sources import bronze as bronze_src
 from ..sources import export
 from ..sources import history as history_src
-from ..sources.tables import TableFolder
+from ..sources.tables import TableFolder, path_exists
 from . import alert_jobs, ledger_jobs
 from .medallion import LedgerModel
 
@@ -72,13 +72,27 @@ def quality_gate_run(spark: SparkSession, folder: str, params: LedgerParams = DE
     return run_gate(m, f"{run}/violations")
 
 
+def current_layers(spark: SparkSession, lake: str) -> str | None:
+    """The folder of the last layers that passed the gate, or None before the first."""
+    path = f"{lake.rstrip('/')}/releases"
+    return spark.read.parquet(path).agg(F.max_by("layers", "release")).first()[0] if path_exists(spark, path) else None
+
+
+def release_layers(spark: SparkSession, lake: str, layers: str) -> None:
+    """Make ``layers`` the current ones; readers find them through ``current_layers``."""
+    path = f"{lake.rstrip('/')}/releases"
+    n = spark.read.parquet(path).count() if path_exists(spark, path) else 0
+    spark.createDataFrame([(n + 1, layers)], "release bigint, layers string").write.mode("append").parquet(path)
+
+
 def daily_ledger_refresh(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS,
                          lake: str | None = None) -> DataFrame:
     """Land the current year, reload history, rebuild the layers, gate, then publish and verify.
 
     ``lake`` holds bronze, the history snapshot, the layers and the audit logs; a fresh
-    one (seeded with the given logs) is used when none is given. Publication is skipped,
-    leaving the last published outputs, when an error-level check fails.
+    one (seeded with the given logs) is used when none is given. Each run builds the layers in
+    a folder of its own. When an error-level check fails, the last released layers stay current
+    and nothing is published.
     """
     ensure_checkpoint_dir(spark)
     t = TableFolder(spark, folder)
@@ -86,9 +100,7 @@ def daily_ledger_refresh(spark: SparkSession, folder: str, params: LedgerParams
     steps = []
     raw = t.read("ledger_raw")
     bronze_path = f"{lake}/bronze"
-    try:
-        spark.read.parquet(bronze_path).schema
-    except Exception:
+    if not path_exists(spark, bronze_path):
         bronze_src.load_years(raw, bronze_path, list(params.years), params.ingested_at)
         for name in ("alert_snapshots", "publication_runs"):
             alert_jobs.copy_table(t.read(name), f"{lake}/{name}")
@@ -103,11 +115,12 @@ def daily_ledger_refresh(spark: SparkSession, folder: str, params: LedgerParams
     m.__dict__["history"] = history_src.read_snapshot(spark, f"{lake}/history")
     steps.append(("reload_history", "ok", m.history.count(), "snapshot replaced"))
 
-    m.materialize(f"{lake}/layers")
+    layers = f"{lake}/layers/{uuid.uuid4().hex}"
+    m.materialize(layers)
     for name in ("suppliers", "ranking", "party_mart", "concentration"):
         df = getattr(m, name)
-        df.write.mode("overwrite").parquet(f"{lake}/layers/{name}")
-        m.__dict__[name] = spark.read.parquet(f"{lake}/layers/{name}")
+        df.write.parquet(f"{layers}/{name}")
+        m.__dict__[name] = spark.read.parquet(f"{layers}/{name}")
     steps.append(("rebuild_layers", "ok", m.fact.count(), "fact, dimensions and marts"))
 
     summary = run_gate(m, f"{lake}/violations")
@@ -115,8 +128,11 @@ def daily_ledger_refresh(spark: SparkSession, folder: str, params: LedgerParams
     steps.append(("quality_gate", "blocked" if failed else "ok", len(failed),
                   ", ".join(r["check_name"] for r in failed)))
     if failed:
+        steps.append(("release_layers", "skipped", 0, "error-level check failed; last layers stay current"))
         steps.append(("publish_alerts", "skipped", 0, "error-level check failed; last outputs kept"))
     else:
+        release_layers(spark, lake, layers)
+        steps.append(("release_layers", "ok", 1, layers))
         pub = alert_jobs.publish_alerts(m, f"{lake}/alert_snapshots", f"{lake}/publication_runs", "scheduled").first()
         steps.append(("publish_alerts", "ok", pub["rows_new"], f"received {pub['rows_received']}"))
         steps.append(("verify_destination", "ok", 0, "published ids equal the metric layer"))

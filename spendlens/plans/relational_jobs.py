@@ -46,7 +46,8 @@ def relational_extract(spark: SparkSession, folder: str, params: LedgerParams =
     wide = N.denormalize_ledger(store.entries(), store.read("members"), store.read("categories"),
                                 store.read("suppliers"))
     target = work_dir(spark, "extract")
-    rel.extract_to_lake(lambda y: wide.where(F.col("period_year") == y), list(params.years), target, batch_rows)
+    years = [r["period_year"] for r in wide.select("period_year").distinct().collect()]
+    rel.extract_to_lake(lambda y: wide.where(F.col("period_year").eqNullSafe(F.lit(y))), years, target, batch_rows)
     return rel.extract_report(spark, target)
 
 

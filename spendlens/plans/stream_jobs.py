@@ -12,22 +12,22 @@ from ..streaming import changes as C
 
 
 def change_stream_upsert(spark: SparkSession, folder: str, start_after: int | None = None,
-                         params: LedgerParams = DEFAULT_PARAMS, files: int = 4,
-                         timeout_s: int = 600) -> DataFrame:
-    """Stream the change feed (delivered as several files) into a fresh target; return the target read back."""
+                         target: str | None = None) -> DataFrame:
+    """Stream the change feed into the wide table and return it read back.
+
+    ``target`` is a folder that keeps the table and its cursor between runs: a later run starts after the last change
+    applied, unless ``start_after`` says otherwise. Without it the table is built afresh.
+    """
     ensure_checkpoint_dir(spark)
     run = work_dir(spark, "changes")
     feed = TableFolder(spark, folder).read("ledger_changes")
-    C.deliver_in_files(feed, f"{run}/landing", files)
-    query = C.stream_upserts(spark, f"{run}/landing", f"{run}/target", f"{run}/checkpoint", f"{run}/cursor",
-                             start_after)
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("change stream did not finish in time")
-    if query.exception() is not None:
-        raise query.exception()
-    return C.read_target(spark, f"{run}/target")
+    kept = (target or run).rstrip("/")
+    if start_after is None:
+        start_after = C.stored_cursor(spark, f"{kept}/cursor")
+    C.deliver_in_files(feed, f"{run}/landing")
+    query = C.stream_upserts(spark, f"{run}/landing", f"{kept}/table", f"{run}/checkpoint", f"{kept}/cursor", start_after)
+    query.awaitTermination()  # raises what stopped the stream
+    return C.read_target(spark, f"{kept}/table")
 
 
 def changes_for_keys(spark: SparkSession, folder: str, keys: DataFrame | None = None,

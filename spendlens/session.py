@@ -54,6 +54,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if current:
         return current
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="spendlens-checkpoint-")
     sc.setCheckpointDir(local)
     spark.conf.set(CHECKPOINT_KEY, local)

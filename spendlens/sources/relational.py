@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import normalize as N
 from .bronze import raw_for_years
+from .tables import path_exists
 
 TABLES = ("members", "mandates", "categories", "specifications", "suppliers")
 
@@ -33,11 +34,7 @@ class RelationalStore:
         return f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.table_path(name)).schema
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, self.table_path(name))
 
     def read(self, name: str) -> DataFrame | None:
         return self.spark.read.parquet(self.table_path(name)) if self.exists(name) else None
@@ -49,24 +46,15 @@ class RelationalStore:
     def entries(self) -> DataFrame | None:
         return self.read("entries")
 
-    def year_count(self, year: int) -> int:
-        e = self.entries()
-        if e is None:
-            return 0
-        return e.where(F.col("load_year") == year).count()
-
 
 def load_year(store: RelationalStore, raw: DataFrame, year: int, ingested_at: datetime) -> dict:
     """Normalise one yearly file into the store.
 
-    A year whose entry count already equals the file's kept rows is complete and is
-    skipped; otherwise the year's entries are replaced (new ids above the current maximum).
+    The year's earlier entries are always replaced; the new ones get ids above the current maximum.
     """
     rows = N.coerce_with_defaults(raw_for_years(raw, [year])).withColumn("load_year", F.lit(year))
     rows = rows.checkpoint()
     expected = rows.count()
-    if expected and store.year_count(year) == expected:
-        return {"year": year, "entries": expected, "skipped": True}
 
     store.replace("members", N.upsert_members(store.read("members"), rows))
     store.replace("categories", N.upsert_categories(store.read("categories"), rows))
@@ -86,7 +74,7 @@ def load_year(store: RelationalStore, raw: DataFrame, year: int, ingested_at: da
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_year").parquet(store.table_path("entries"))
     )
-    return {"year": year, "entries": expected, "skipped": False}
+    return {"year": year, "entries": expected}
 
 
 def normalized_load(store: RelationalStore, raw: DataFrame, years: Sequence[int], ingested_at: datetime) -> list[dict]:

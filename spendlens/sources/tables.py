@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder is there; any other failure to look is raised, so it never counts as a missing table."""
+    try:
+        spark.read.schema("present int").parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 class TableFolder:
     """A folder holding one ``<name>.parquet`` table per input."""
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.tables import path_exists
+
 SEQUENCE = "change_seq"
 KEY = "entry_id"
 PARTITION = "period_year"
@@ -51,32 +53,38 @@ def changes_for_keys(changes: DataFrame, keys: DataFrame) -> DataFrame:
     return latest_changes(changes.join(wanted, KEY, "left_semi")).select(*[f.name for f in CHANGE_SCHEMA.fields])
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def create_target(spark: SparkSession, target: str) -> None:
+    """Create an empty target, partitioned by accounting year, unless there is one."""
+    if not path_exists(spark, target):
+        spark.createDataFrame([], CHANGE_SCHEMA).write.partitionBy(PARTITION).parquet(target)
+
+
+def _stored(spark: SparkSession, target: str) -> DataFrame:
+    """The target's entries, without the rows that mark a year as empty."""
+    return spark.read.schema(CHANGE_SCHEMA).parquet(target).where(F.col(SEQUENCE).isNotNull())
 
 
 def merge_changes(spark: SparkSession, target: str, batch: DataFrame) -> int:
-    """Upsert a batch into the target by entry id; returns the number of entries in the batch."""
+    """Upsert a batch into the target by entry id; returns the number of entries in the batch.
+
+    Only the accounting years that the batch touches are rewritten. A year whose last entry moved to another year keeps
+    one marker row without a sequence number, because overwriting with no rows would leave the old ones in place.
+    """
     incoming = latest_changes(batch.select(*[F.col(f.name).cast(f.dataType) for f in CHANGE_SCHEMA.fields]))
     incoming = incoming.checkpoint()
     n = incoming.count()
     if n == 0:
         return 0
-    if not _table_exists(spark, target):
-        incoming.write.mode("overwrite").partitionBy(PARTITION).parquet(target)
-        return n
-    current = spark.read.parquet(target)
-    keys = incoming.select(KEY)
-    moved_from = current.join(keys, KEY, "left_semi").select(PARTITION)
-    years = incoming.select(PARTITION).union(moved_from).distinct()
-    touched = current.join(F.broadcast(years), PARTITION, "left_semi").select(*incoming.columns)
+    create_target(spark, target)
+    current = _stored(spark, target)
+    moved_from = current.join(incoming.select(KEY), KEY, "left_semi").select(PARTITION)
+    years = [r[0] for r in incoming.select(PARTITION).union(moved_from).distinct().collect()]  # one value per accounting year
+    touched = current.where(F.col(PARTITION).isin(years) | F.col(PARTITION).isNull())
     merged = latest_changes(touched.unionByName(incoming)).checkpoint()
+    left = {r[0] for r in merged.select(PARTITION).distinct().collect()}
+    emptied = spark.createDataFrame([(y,) for y in years if y not in left], f"{PARTITION} int")
     (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged.unionByName(emptied, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION).parquet(target)
     )
     return n
@@ -87,9 +95,15 @@ def write_cursor(spark: SparkSession, path: str, batch_id: int, cursor) -> None:
                           "batch_id bigint, cursor bigint").write.mode("append").parquet(path)
 
 
+def stored_cursor(spark: SparkSession, path: str) -> int | None:
+    """The greatest sequence number that earlier runs applied, or None."""
+    return spark.read.parquet(path).agg(F.max("cursor")).first()[0] if path_exists(spark, path) else None
+
+
 def stream_upserts(spark: SparkSession, source: str, target: str, checkpoint: str, cursor_path: str,
-                   start_after: int | None = None, files_per_batch: int = 1):
+                   start_after: int | None = None, files_per_batch: int = 16):
     """Start the stream over the change files in ``source`` and return the query (trigger: available now)."""
+    create_target(spark, target)
     stream = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     if start_after is not None:
         stream = stream.where(F.col(SEQUENCE) > start_after)
@@ -105,11 +119,12 @@ def stream_upserts(spark: SparkSession, source: str, target: str, checkpoint: st
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*TARGET_COLUMNS)
+    return _stored(spark, target).select(*TARGET_COLUMNS)
 
 
-def deliver_in_files(changes: DataFrame, landing: str, files: int = 4) -> None:
-    """Write a change table as ``files`` delivery files by sequence range, for a stream to pick up in order."""
+def deliver_in_files(changes: DataFrame, landing: str, rows_per_file: int = 1_000_000) -> None:
+    """Write a change table as delivery files by sequence range, for a stream to pick up; their number follows the rows."""
+    files = max(1, -(-changes.count() // rows_per_file))
     (
         changes.repartitionByRange(files, SEQUENCE).sortWithinPartitions(SEQUENCE)
         .write.mode("overwrite").parquet(landing)

@@ -76,9 +76,9 @@ def _rows(df):
 def test_stream_replay_changes_nothing(spark, small_folder):
     feed = TableFolder(spark, small_folder).read("ledger_changes")
     run = tempfile.mkdtemp(prefix="stream-")
-    C.deliver_in_files(feed, f"{run}/landing", 3)
+    C.deliver_in_files(feed, f"{run}/landing", -(-feed.count() // 3))
     for _ in range(2):
-        q = C.stream_upserts(spark, f"{run}/landing", f"{run}/target", f"{run}/ckpt", f"{run}/cursor")
+        q = C.stream_upserts(spark, f"{run}/landing", f"{run}/target", f"{run}/ckpt", f"{run}/cursor", files_per_batch=1)
         q.awaitTermination(300)
     first = C.read_target(spark, f"{run}/target").checkpoint()
     assert first.count() == feed.select("entry_id").distinct().count()
