@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 from spendlens.llm.byte_files import new_file, open_file, read_ranges
 from spendlens.llm.words import slices
 
-KEPT = 400_000
+KEPT = 1_000_000  # words remembered by a worker, about 200 bytes each
 SAMPLE_ROWS = 1_000
 DICTIONARY_BYTES = 64 << 10
 #: One index entry per document: id, whether the id is null, number of ids, offset and length of the compressed ids.
@@ -41,10 +42,10 @@ class TextEncoder:
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
         """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for ws in words for word in ws if word not in self.known})
+        new = list(set().union(*words).difference(self.known))
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            self.known.update((word, np.array(found.ids, dtype="<u4").tobytes())
+            self.known.update((word, array("I", found.ids).tobytes())
                               for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)))
         ids = self.known.__getitem__
         encoded = [b"".join(map(ids, ws)) + end for ws in words]
