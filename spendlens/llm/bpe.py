@@ -47,8 +47,8 @@ SELECT tokens FROM state WHERE NOT open ORDER BY word
 
 #: The bytes of each text, one character per byte.
 DECODE_SQL = """
-SELECT number, string_agg(piece, '' ORDER BY position) AS decoded
-FROM (SELECT number, generate_subscripts(ids, 1) AS position, unnest(ids) AS id FROM texts) JOIN vocabulary USING (id)
+SELECT number, array_to_string(list(piece ORDER BY position), '') AS decoded
+FROM (SELECT number, generate_subscripts(ids, 1)::INTEGER AS position, unnest(ids) AS id FROM texts) JOIN vocabulary USING (id)
 GROUP BY number
 """
 
