@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from spendlens.llm.words import ALPHANUMERIC, Words, slices, split_words
 
 BUCKET_BITS = 15
+PART_BYTES = 1 << 20  # text taken at once; its n-grams need up to a hundred times the memory
 UNDETERMINED = "und"
 PREDICTION = "struct<lang: string, score: double, ambiguous: boolean>"
 
@@ -78,7 +79,7 @@ def _count(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[
     for batch in batches:
         codes = np.array([languages.index(x) for x in batch.column(1).to_pylist()])
         at = 0
-        for part in slices(batch.column(0)):
+        for part in slices(batch.column(0), PART_BYTES):
             words = split_words(part, ALPHANUMERIC)
             rows = np.repeat(codes[at:at + len(part)], np.diff(text_bounds(words)))
             counts += np.bincount(rows << BUCKET_BITS | ngram_buckets(words), minlength=counts.size).reshape(counts.shape)
@@ -116,7 +117,7 @@ def predict_language(model: LanguageModel, frame: DataFrame, text: str = "text")
     shared = frame.sparkSession.sparkContext.broadcast(model)
 
     def predict(column: pa.Array) -> pa.Array:
-        parts = [shared.value.predict(part) for part in slices(column)] or [(np.zeros(0, int), np.zeros(0), np.zeros(0, bool))]
+        parts = [shared.value.predict(part) for part in slices(column, PART_BYTES)] or [(np.zeros(0, int), np.zeros(0), np.zeros(0, bool))]
         best, score, ambiguous = (np.concatenate(values) for values in zip(*parts))
         names = pa.array(shared.value.languages, pa.string()).take(pa.array(best))
         return pa.StructArray.from_arrays([names, pa.array(score), pa.array(ambiguous)], names=["lang", "score", "ambiguous"])
