@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.keys import member_version_key, office_version_key
+from ..functions.keys import member_version_key, office_version_key, supplier_key
 from ..functions.privacy import classify_tax_id
 from ..functions.text import local_timestamp, trim_text
 
@@ -197,11 +197,12 @@ def category_dimension(typed_ledger: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def supplier_dimension(fact: DataFrame) -> DataFrame:
+def supplier_dimension(typed_ledger: DataFrame) -> DataFrame:
     """One record per supplier key: most frequent spelling, spellings, id type, root, first and last period."""
-    rows = fact.where(F.col("supplier_key").isNotNull()).select(
-        "supplier_key", "supplier_tax_id", trim_text("supplier_name").alias("spelling"), "period"
-    )
+    rows = typed_ledger.select(
+        supplier_key(F.col("supplier_tax_id"), F.col("supplier_name")).alias("supplier_key"),
+        "supplier_tax_id", trim_text("supplier_name").alias("spelling"), "period",
+    ).where(F.col("supplier_key").isNotNull())
     base = rows.groupBy("supplier_key").agg(
         F.max("supplier_tax_id").alias("supplier_tax_id"),
         F.min("period").alias("first_period"),

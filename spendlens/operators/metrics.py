@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import safe_ratio
+from ..functions.stats import exact_median, safe_ratio, to_cents
 from ..functions.text import hours_between
 from .deviation import DEVIATION, MONEY
+from .dimensions import period_flags
 
 # shown in a member label when the member has no party
 NO_PARTY_LABEL = "—"
@@ -77,30 +78,47 @@ def supplier_pareto(concentration: DataFrame) -> DataFrame:
     return positioned.select("*", F.sum("share").over(running).alias("cumulative_share"))
 
 
-def metric_context(spark: SparkSession, monthly_mart: DataFrame, typed_ledger: DataFrame, fact: DataFrame,
-                   party_mart: DataFrame, breaks: DataFrame, now: datetime, sla_hours: float = 26.0) -> DataFrame:
+def metric_context(monthly_mart: DataFrame, typed_ledger: DataFrame, party_mart: DataFrame, breaks: DataFrame,
+                   now: datetime, sla_hours: float = 26.0) -> DataFrame:
     """Exactly one row of context for the metric views."""
-    comparable = monthly_mart.where("is_comparable")
-    window_start = comparable.agg(F.min("period")).scalar()
-    window_end = comparable.agg(F.max("period")).scalar()
-    latest_period = typed_ledger.agg(F.max("period")).scalar()
-    latest_ingestion = fact.agg(F.max("ingested_at")).scalar()
-    misattributed = party_mart.agg((F.sum(F.abs("overwrite_error")) / 2).cast(MONEY)).scalar()
-    earliest = breaks.agg(F.min(F.struct("start_period", "category_id"))).scalar()
-    age = hours_between(F.lit(now).cast("timestamp"), latest_ingestion)
-    return spark.range(1).select(
-        window_start.alias("window_start"),
-        window_end.alias("window_end"),
-        latest_period.alias("latest_period"),
-        latest_ingestion.alias("latest_ingestion"),
+    window = monthly_mart.where("is_comparable").agg(F.min("period").alias("window_start"), F.max("period").alias("window_end"))
+    # the fact holds every typed entry, so the ledger's own columns give its newest load
+    latest = typed_ledger.agg(F.max("period").alias("latest_period"), F.max("ingested_at").alias("latest_ingestion"))
+    misattributed = party_mart.agg((F.sum(F.abs("overwrite_error")) / 2).cast(MONEY).alias("misattributed_spend"))
+    earliest = breaks.agg(F.min(F.struct("start_period", "category_id")).alias("_break"))
+    age = hours_between(F.lit(now).cast("timestamp"), F.col("latest_ingestion"))
+    # one row each
+    return window.crossJoin(latest).crossJoin(misattributed).crossJoin(earliest).select(
+        "window_start",
+        "window_end",
+        "latest_period",
+        "latest_ingestion",
         age.alias("age_hours"),
         (age <= sla_hours).alias("within_sla"),
-        misattributed.alias("misattributed_spend"),
-        earliest["start_period"].alias("earliest_break"),
-        earliest["category_id"].cast("bigint").alias("break_category"),
+        "misattributed_spend",
+        F.col("_break.start_period").alias("earliest_break"),
+        F.col("_break.category_id").cast("bigint").alias("break_category"),
     )
 
 
+def period_completeness(typed_ledger: DataFrame, calendar: DataFrame, target_term: int = 57) -> DataFrame:
+    """Entries, members and spend of each accounting period, and its spend against the median closed period.
+
+    Late receipts keep coming in for months, so a recent period with low completeness is unfinished, not cheap.
+    """
+    periods = typed_ledger.where((F.col("term") == target_term) & F.col("period").isNotNull()).groupBy("period").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_distinct("member_id").alias("members"),
+        F.coalesce(F.sum("net"), F.lit(0)).cast(MONEY).alias("spend"),
+    ).join(F.broadcast(period_flags(calendar)), "period", "left")
+    closed = F.coalesce("is_closed", F.lit(False))
+    # one row per month, so the window over all of them is tiny
+    typical = exact_median(F.when(closed, to_cents(F.col("spend")))).over(Window.partitionBy()) / 100
+    return periods.select(
+        "period", "entries", "members", "spend", closed.alias("is_closed"),
+        F.coalesce("is_comparable", F.lit(False)).alias("is_comparable"), typical.alias("typical_spend"),
+    ).withColumn("completeness", safe_ratio(F.col("spend"), F.col("typical_spend")))
+
+
 def member_drilldown(member_view: DataFrame, category_view: DataFrame, pareto_view: DataFrame, k: int = 10) -> DataFrame:
     """For alerted members, the top ``k`` categories by excess and top ``k`` suppliers by spend."""
     alerted = member_view.where("alert").select("member_id")

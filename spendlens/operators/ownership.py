@@ -9,9 +9,11 @@ does not grow with the depth.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .normalize import assign_ids
+
 PATH_SEPARATOR = " -> "
 NAMES_SEPARATOR = " | "
 
@@ -61,11 +63,8 @@ def resolve_ownership(companies: DataFrame, edges: DataFrame, max_depth: int = 5
 
 def ownership_paths(chains: DataFrame) -> DataFrame:
     """Every link ordered by company, depth and path, numbered in that order."""
-    order = Window.orderBy("company_id", "depth", "path")
-    return chains.select(
-        F.row_number().over(order).cast("bigint").alias("seq"),
-        "company_id", "legal_name", "depth", "path", "partner_name", "role", "stake_pct",
-    )
+    columns = ["company_id", "legal_name", "depth", "path", "partner_name", "role", "stake_pct"]
+    return assign_ids(chains.select(columns), ["company_id", "depth", "path"], "seq").select("seq", *columns)
 
 
 def common_owners(chains: DataFrame) -> DataFrame:

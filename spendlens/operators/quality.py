@@ -44,12 +44,14 @@ def check_not_null(df: DataFrame, table: str, column: str, ref: str) -> DataFram
 
 def check_relationship(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
                        relation: str, severity: str = ERROR) -> DataFrame:
-    """Non-null foreign keys with no parent row."""
+    """Non-null foreign keys with no parent row.
+
+    Keys are made distinct before they are compared, so a key that many rows share costs one row.
+    """
     keys = parent.select(F.col(parent_col).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
-    orphans = child.where(F.col(child_col).isNotNull()).join(
-        keys, F.col(child_col) == F.col("_parent"), "left_anti"
-    )
-    return orphans.select(
+    used = child.select(F.col(child_col).alias("_child")).where(F.col("_child").isNotNull()).distinct()
+    missing = used.join(keys, F.col("_child") == F.col("_parent"), "left_anti")
+    return child.join(missing, F.col(child_col) == F.col("_child"), "left_semi").select(
         F.lit(relation).alias("relation"), F.lit(severity).alias("severity"), "entry_key",
         F.col(child_col).cast("string").alias("child_value"),
     )
@@ -109,16 +111,14 @@ def check_sla(freshness: DataFrame) -> DataFrame:
 # --- reconciliations ---------------------------------------------------------------------
 def reconcile_fact(bronze: DataFrame, fact: DataFrame) -> DataFrame:
     """One row with the six figures when fact and bronze differ in rows, distinct keys or net."""
-    bronze_rows = bronze.agg(F.count(F.lit(1))).scalar()
-    bronze_keys = bronze.agg(F.count_distinct("entry_key")).scalar()
-    bronze_net = bronze.agg(F.sum(F.col("net").try_cast("decimal(14,2)")).cast(MONEY)).scalar()
-    fact_rows = fact.agg(F.count(F.lit(1))).scalar()
-    fact_keys = fact.agg(F.count_distinct("entry_key")).scalar()
-    fact_net = fact.agg(F.sum("net").cast(MONEY)).scalar()
-    figures = bronze.sparkSession.range(1).select(
-        bronze_rows.alias("bronze_rows"), fact_rows.alias("fact_rows"), bronze_keys.alias("bronze_keys"),
-        fact_keys.alias("fact_keys"), bronze_net.alias("bronze_net"), fact_net.alias("fact_net"),
-    )
+    of_bronze = bronze.agg(
+        F.count(F.lit(1)).alias("bronze_rows"), F.count_distinct("entry_key").alias("bronze_keys"),
+        F.sum(F.col("net").try_cast("decimal(14,2)")).cast(MONEY).alias("bronze_net"))
+    of_fact = fact.agg(F.count(F.lit(1)).alias("fact_rows"), F.count_distinct("entry_key").alias("fact_keys"),
+                       F.sum("net").cast(MONEY).alias("fact_net"))
+    # one row each
+    figures = of_bronze.crossJoin(of_fact).select(
+        "bronze_rows", "fact_rows", "bronze_keys", "fact_keys", "bronze_net", "fact_net")
     differs = (
         (F.col("bronze_rows") != F.col("fact_rows"))
         | (F.col("bronze_keys") != F.col("fact_keys"))

@@ -55,7 +55,6 @@ def baseline_sensitivity(monthly_mart: DataFrame, members: DataFrame, k: int = 1
 def ranking_agreement(monthly_mart: DataFrame, sensitivity: DataFrame, k: int = 15) -> DataFrame:
     """One row on how far the two baselines agree."""
     _, cells = baseline_cells(monthly_mart)
-    spark = monthly_mart.sparkSession
     cell_stats = cells.agg(
         F.min("period").alias("window_start"), F.max("period").alias("window_end"),
         F.count_distinct("period").alias("months"),
@@ -69,14 +68,10 @@ def ranking_agreement(monthly_mart: DataFrame, sensitivity: DataFrame, k: int =
         F.count_if((F.col("rank_mean") <= k) & (F.col("rank_median") <= k)).alias("top_overlap"),
         F.corr(F.col("rank_mean").cast("double"), F.col("rank_median").cast("double")).alias("rank_correlation"),
     )
-    c = {name: cell_stats.select(name).scalar() for name in cell_stats.columns}
-    m = {name: member_stats.select(name).scalar() for name in member_stats.columns}
-    return spark.range(1).select(
-        c["window_start"].alias("window_start"), c["window_end"].alias("window_end"), c["months"].alias("months"),
-        m["members"].alias("members"), c["mean_baseline"].alias("mean_baseline"),
-        c["median_baseline"].alias("median_baseline"), c["cells_mean_above"].alias("cells_mean_above"),
-        c["cells"].alias("cells"), m["top_overlap"].alias("top_overlap"),
-        m["rank_correlation"].alias("rank_correlation"),
+    # one row each
+    return cell_stats.crossJoin(member_stats).select(
+        "window_start", "window_end", "months", "members", "mean_baseline", "median_baseline", "cells_mean_above",
+        "cells", "top_overlap", "rank_correlation",
     )
 
 

@@ -130,6 +130,13 @@ def metric_context_view(spark, folder, params=DEFAULT_PARAMS):
     return model(spark, folder, params).context_view
 
 
+def period_completeness(spark, folder, params=DEFAULT_PARAMS):
+    """How complete each accounting period is against a typical closed one."""
+    from ..operators.metrics import period_completeness as completeness
+    m = model(spark, folder, params)
+    return completeness(m.typed, m.calendar, params.target_term)
+
+
 def member_drilldown(spark, folder, params=DEFAULT_PARAMS):
     from ..operators.metrics import member_drilldown as drill
     m = model(spark, folder, params)

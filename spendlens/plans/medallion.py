@@ -88,7 +88,7 @@ class LedgerModel:
 
     @cached_property
     def suppliers(self) -> DataFrame:
-        return dimensions.supplier_dimension(self.fact)
+        return dimensions.supplier_dimension(self.typed)
 
     # --- gold --------------------------------------------------------------------
     @cached_property
@@ -134,8 +134,7 @@ class LedgerModel:
     @cached_property
     def context_view(self) -> DataFrame:
         p = self.params
-        return metrics.metric_context(self.spark, self.monthly, self.typed, self.fact, self.party_mart,
-                                      self.publication_breaks, p.now, p.sla_hours)
+        return metrics.metric_context(self.monthly, self.typed, self.party_mart, self.publication_breaks, p.now, p.sla_hours)
 
     def views(self) -> dict[str, DataFrame]:
         return {

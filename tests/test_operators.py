@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.privacy import mask_tax_id, redact_person_ids
 from spendlens.operators import deviation, dimensions, ownership, quality
 from spendlens.operators.fact import point_in_time_join, reference_time
-from spendlens.operators.metrics import supplier_pareto
+from spendlens.operators.metrics import period_completeness, supplier_pareto
 
 
 def events_df(spark, rows):
@@ -169,6 +169,50 @@ def test_spend_by_owner_counts_each_entry_once_per_owner(spark):
     assert [(x["entries"], x["total_net"]) for x in r] == [(1, Decimal("100.00"))]
 
 
+def test_paths_are_numbered_without_gaps_in_order(spark):
+    rows = [(c, c, d, f"{c} -> {d}", "P", "r", None) for c in "DBCA" for d in (2, 1)]
+    chains = spark.createDataFrame(rows + rows[:1], "company_id string, legal_name string, depth int, path string, "
+                                                    "partner_name string, role string, stake_pct double")
+    got = ownership.ownership_paths(chains).orderBy("seq").collect()
+    assert [r["seq"] for r in got] == list(range(1, 10))
+    assert [r["path"] for r in got] == sorted(r[3] for r in rows + rows[:1])
+
+
+def test_orphans_are_found_whatever_their_number(spark):
+    child = spark.createDataFrame([("e1", "a"), ("e2", "b"), ("e3", "b"), ("e4", None)], "entry_key string, k string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,)], "p string")
+    got = quality.check_relationship(child, "k", parent, "p", "some").collect()
+    assert sorted(map(tuple, got)) == [("some", "error", "e2", "b"), ("some", "error", "e3", "b")]
+
+
+def test_suppliers_take_the_most_frequent_spelling(spark):
+    d = dt.date
+    ledger = spark.createDataFrame([
+        ("12345678000190", "Beta", d(2024, 3, 1)), ("12345678000190", "Acme", d(2024, 1, 1)), ("12345678000190", "Acme", None),
+        (None, "Taxi", d(2024, 2, 1)), (None, "TAXI", d(2024, 2, 1)), (None, None, d(2024, 2, 1))],
+        "supplier_tax_id string, supplier_name string, period date")
+    got = {r["supplier_name"]: r for r in dimensions.supplier_dimension(ledger).collect()}
+    assert set(got) == {"Acme", "TAXI"}
+    acme, taxi = got["Acme"], got["TAXI"]
+    assert (acme["spellings"], acme["id_type"], acme["root"], acme["entries"]) == (2, "company", "12345678", 3)
+    assert (acme["first_period"], acme["last_period"]) == (d(2024, 1, 1), d(2024, 3, 1))
+    assert (taxi["spellings"], taxi["id_type"], taxi["root"], taxi["entries"]) == (2, "none", None, 2)
+
+
+def test_completeness_compares_with_the_median_closed_period(spark):
+    months = [dt.date(2024, m, 1) for m in range(1, 5)]
+    ledger = spark.createDataFrame(
+        [(57, months[0], 1, Decimal(100)), (57, months[1], 1, Decimal(150)), (57, months[1], None, Decimal(50)),
+         (57, months[2], 2, Decimal(75)), (57, months[3], 3, None), (57, None, 3, Decimal(9)), (56, months[0], 3, Decimal(9))],
+        "term int, period date, member_id int, net decimal(14,2)")
+    calendar = spark.createDataFrame([(months[0], True, True), (months[1], True, False), (months[2], False, False)],
+                                     "period date, is_closed boolean, is_comparable boolean")
+    got = period_completeness(ledger, calendar).orderBy("period").collect()
+    assert [r["completeness"] for r in got] == [100 / 150, 200 / 150, 0.5, 0.0]
+    assert [(r["entries"], r["members"], r["is_closed"]) for r in got] == [(1, 1, True), (2, 1, True), (1, 1, False), (1, 1, False)]
+    assert {r["typical_spend"] for r in got} == {150.0}
+
+
 def test_masking_and_redaction(spark):
     # made-up identifiers for the test
     df = spark.createDataFrame([("12345678901",), ("10.000.175/0001-52",), ("ABC",), ("  ",), ("1234567890123",)],
