@@ -33,9 +33,13 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; repeated ids leave one row."""
-    kept = near_duplicate_groups(docs, shingle=3, max_bits=3).select(F.col("component").alias("__kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["__kept"]), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates: that with the smallest id, then the smallest digest of its text.
+
+    Digests tell apart different texts that share an id or have none; documents without an id come after the others.
+    """
+    keyed = docs.withColumn("__key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2("text", 256).alias("digest")))
+    kept = near_duplicate_groups(keyed, key="__key", shingle=3, max_bits=3).select(F.col("component").alias("__kept")).distinct()
+    return keyed.join(kept, keyed["__key"] == kept["__kept"], "left_semi").dropDuplicates(["__key"]).drop("__key")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import one_of_each_group
 from spendlens.llm.components import connected_components
 from spendlens.llm.decontaminate import find_passages, hit_words
 from spendlens.llm.near_duplicates import link_fingerprints, near_duplicate_groups
@@ -76,6 +77,16 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicate_groups(docs.where("false")).count() == 0
 
 
+def test_one_document_of_each_group_stays_when_ids_are_null_or_repeat(spark):
+    north, south, west = (" ".join(f"{side}{n}" for n in range(80)) for side in ("north", "south", "west"))
+    rows = [(None, north), (None, south), (None, south), (5, west), (5, "entirely other words"), (7, west), (None, west), (8, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], DOCS)
+    kept = one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(
+        [(None, north), (None, south), (5, west), (5, "entirely other words"), (8, None)], key=str)
+
+
 def test_links_connect_all_close_fingerprints_of_a_dense_group(spark):
     draw = np.random.default_rng(1)
     centres = draw.integers(0, 1 << 63, 8, dtype=np.uint64)
