@@ -16,7 +16,8 @@ def change_stream_upsert(spark: SparkSession, folder: str, start_after: int | No
     """Stream the change feed into the wide table and return it read back.
 
     ``target`` is a folder that keeps the table and its cursor between runs: a later run starts after the last change
-    applied, unless ``start_after`` says otherwise. Without it the table is built afresh.
+    of the runs that finished, unless ``start_after`` says otherwise; changes of an interrupted run are applied again.
+    Without it the table is built afresh.
     """
     ensure_checkpoint_dir(spark)
     run = work_dir(spark, "changes")
@@ -25,8 +26,9 @@ def change_stream_upsert(spark: SparkSession, folder: str, start_after: int | No
     if start_after is None:
         start_after = C.stored_cursor(spark, f"{kept}/cursor")
     C.deliver_in_files(feed, f"{run}/landing")
-    query = C.stream_upserts(spark, f"{run}/landing", f"{kept}/table", f"{run}/checkpoint", f"{kept}/cursor", start_after)
+    query = C.stream_upserts(spark, f"{run}/landing", f"{kept}/table", f"{run}/checkpoint", f"{run}/batches", start_after)
     query.awaitTermination()  # raises what stopped the stream
+    C.keep_cursor(spark, f"{run}/batches", f"{kept}/cursor")
     return C.read_target(spark, f"{kept}/table")
 
 

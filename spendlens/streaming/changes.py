@@ -6,7 +6,8 @@ nothing is deleted. Only the accounting-year partitions a batch touches are
 rewritten (dynamic partition overwrite), so a years-late row lands in its own
 year and other years are untouched. The merge is idempotent, so Spark's
 at-least-once replay after a restart changes nothing; the stream's offsets live
-in its checkpoint and the applied cursor is written after every batch.
+in its checkpoint. Batches may arrive out of sequence, so the cursor for later
+runs is kept only once a run has applied all of its changes.
 
 No watermark is used: rows may be years late, and the state that matters is
 the target table itself.
@@ -95,8 +96,14 @@ def write_cursor(spark: SparkSession, path: str, batch_id: int, cursor) -> None:
                           "batch_id bigint, cursor bigint").write.mode("append").parquet(path)
 
 
+def keep_cursor(spark: SparkSession, batches: str, path: str) -> None:
+    """Add the batch cursors of a finished run to those that later runs start from."""
+    if path_exists(spark, batches):
+        spark.read.parquet(batches).write.mode("append").parquet(path)
+
+
 def stored_cursor(spark: SparkSession, path: str) -> int | None:
-    """The greatest sequence number that earlier runs applied, or None."""
+    """The greatest sequence number that earlier finished runs applied, or None."""
     return spark.read.parquet(path).agg(F.max("cursor")).first()[0] if path_exists(spark, path) else None
 
 

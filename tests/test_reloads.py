@@ -65,6 +65,31 @@ def test_a_stream_resumes_after_the_stored_cursor_and_may_find_nothing(spark):
     assert stored(spark, f"{target}/table") == [(7, 2023, 10), (8, 2024, 21)]
 
 
+def test_changes_that_an_interrupted_run_left_are_applied_by_the_next(spark, monkeypatch):
+    folder, target = work_dir(spark, "feed"), work_dir(spark, "interrupted")
+    change(spark, (1, 7, 2023, 10), (2, 8, 2024, 20)).write.parquet(f"{folder}/ledger_changes.parquet")
+    start, merge, merged = changes.stream_upserts, changes.merge_changes, []
+
+    def deliver_later_change_first(feed, landing):
+        for sequence in (2, 1):
+            feed.where(F.col("change_seq") == sequence).coalesce(1).write.mode("append").parquet(landing)
+
+    def merge_once(*args):
+        if merged:
+            raise RuntimeError("interrupted")
+        merged.append(merge(*args))
+
+    monkeypatch.setattr(changes, "deliver_in_files", deliver_later_change_first)
+    monkeypatch.setattr(changes, "stream_upserts", lambda *args: start(*args, files_per_batch=1))
+    monkeypatch.setattr(changes, "merge_changes", merge_once)
+    with pytest.raises(Exception, match="interrupted"):
+        stream_jobs.change_stream_upsert(spark, folder, target=target)
+    assert stored(spark, f"{target}/table") == [(8, 2024, 20)]
+    monkeypatch.setattr(changes, "merge_changes", merge)
+    stream_jobs.change_stream_upsert(spark, folder, target=target)
+    assert stored(spark, f"{target}/table") == [(7, 2023, 10), (8, 2024, 20)]
+
+
 def test_a_failed_look_is_not_a_missing_table(spark, monkeypatch):
     assert not path_exists(spark, work_dir(spark, "nothing"))
     with pytest.raises(Exception) as failure:
