@@ -31,6 +31,18 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
+def rounded_quotient(numerator: Column, denominator: Column) -> Column:
+    """Quotient of two whole numbers rounded half away from zero, without an intermediate rounding."""
+    n, d = F.abs(numerator).cast("decimal(38,0)"), F.abs(denominator).cast("decimal(38,0)")
+    size = F.call_function("div", n * 2 + d, d * 2)
+    return F.when(F.signum(numerator) * F.signum(denominator) < 0, -size).otherwise(size)
+
+
+def mean_money(total: Column, count: Column) -> Column:
+    """total / count of a money sum, rounded once to two places, half away from zero."""
+    return (rounded_quotient(to_cents(total), count) / 100).cast("decimal(38,2)")
+
+
 def exact_mean(total: Column, count: Column) -> Column:
     """total / count of a money sum as a decimal with 12 places (no double rounding)."""
     return (total.cast("decimal(28,2)") / count.cast("decimal(10,0)")).cast("decimal(38,12)")

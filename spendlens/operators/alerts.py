@@ -24,17 +24,18 @@ SNAPSHOT_COLUMNS = ("data_as_of", "member_id", "member_name", "party", "region",
 
 def alert_snapshot(member_view: DataFrame, context_view: DataFrame, now: datetime) -> DataFrame:
     """Alerted members stamped with the data time and comparable window of the context."""
-    ctx = {c: context_view.select(c).scalar() for c in ("window_start", "window_end", "latest_ingestion")}
-    return member_view.where("alert").select(
-        ctx["latest_ingestion"].alias("data_as_of"),
+    context = context_view.select("window_start", "window_end", "latest_ingestion")
+    # the context is one row
+    return member_view.where("alert").crossJoin(F.broadcast(context)).select(
+        F.col("latest_ingestion").alias("data_as_of"),
         "member_id", "member_name", "party", "region",
         F.col("rank").cast("int").alias("rank"),
         F.round("cumulative_deviation", 2).cast("decimal(18,2)").alias("deviation"),
         F.round(F.col("relative_deviation").cast("decimal(38,10)"), 4).cast("decimal(10,4)").alias("relative_deviation"),
         F.col("months_above").cast("int").alias("months_above"),
         F.col("months").cast("int").alias("months"),
-        ctx["window_start"].alias("window_start"),
-        ctx["window_end"].alias("window_end"),
+        "window_start",
+        "window_end",
         F.lit(now).cast("timestamp").alias("published_at"),
     )
 

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import cents_to_decimal, exact_median, safe_ratio, to_cents
+from ..functions.stats import cents_to_decimal, exact_median, rounded_quotient, safe_ratio, to_cents
 from ..functions.text import hours_between, local_timestamp
 
 MONEY = "decimal(38,2)"
@@ -86,10 +86,12 @@ def member_monthly_deviation(fact: DataFrame, target_term: int = 57, mad_scale:
         F.col("peer_mad") != 0,
         F.round(deviation.cast("double") / (F.lit(mad_scale) * F.col("peer_mad").cast("double")), 6),
     )
+    # in units of the fourth place, so that the share is rounded once
+    units = (deviation * 10_000).cast("decimal(19,0)")
     allocated = F.when(
         F.col("member_month_total") != 0,
-        deviation * F.col("version_net") / F.col("member_month_total"),
-    ).otherwise(deviation / F.col("versions_in_month"))
+        rounded_quotient(units * to_cents(F.col("version_net")), to_cents(F.col("member_month_total"))),
+    ).otherwise(rounded_quotient(units, F.col("versions_in_month")))
     return joined.select(
         "member_id",
         "version_key",
@@ -105,7 +107,7 @@ def member_monthly_deviation(fact: DataFrame, target_term: int = 57, mad_scale:
         "peer_mad",
         deviation.alias("deviation"),
         z.alias("z_score"),
-        F.round(allocated, 4).cast(DEVIATION).alias("allocated_deviation"),
+        (allocated.cast("decimal(30,0)") / 10_000).cast(DEVIATION).alias("allocated_deviation"),
         "is_closed",
         "is_comparable",
     )

@@ -121,14 +121,16 @@ def period_completeness(typed_ledger: DataFrame, calendar: DataFrame, target_ter
 
 def member_drilldown(member_view: DataFrame, category_view: DataFrame, pareto_view: DataFrame, k: int = 10) -> DataFrame:
     """For alerted members, the top ``k`` categories by excess and top ``k`` suppliers by spend."""
-    alerted = member_view.where("alert").select("member_id")
-    cats = category_view.join(alerted, "member_id", "left_semi").where(F.col("rank") <= k).select(
+    # entries without a member id form a member of their own, so nulls are equal
+    alerted = member_view.where("alert").select(F.col("member_id").alias("_alerted"))
+    is_alerted = F.col("member_id").eqNullSafe(F.col("_alerted"))
+    cats = category_view.join(alerted, is_alerted, "left_semi").where(F.col("rank") <= k).select(
         "member_id", F.lit("category").alias("kind"), F.col("category_id").cast("string").alias("item"),
         F.col("rank").alias("position"), "spend", "category_excess",
         F.col("category_share_of_member").alias("share"),
     )
-    sups = pareto_view.join(alerted, "member_id", "left_semi").where(F.col("position") <= k)
-    top_share = sups.groupBy("member_id").agg(
+    sups = pareto_view.join(alerted, is_alerted, "left_semi").where(F.col("position") <= k)
+    top_share = sups.groupBy(F.col("member_id").alias("_t_member")).agg(
         F.max_by("cumulative_share", "position").alias("top_supplier_share")
     )
     sup_rows = sups.select(
@@ -137,7 +139,7 @@ def member_drilldown(member_view: DataFrame, category_view: DataFrame, pareto_vi
     )
     return (
         cats.unionByName(sup_rows)
-        .join(top_share, "member_id", "left")
+        .join(top_share, F.col("member_id").eqNullSafe(F.col("_t_member")), "left")
         .select("member_id", "kind", "item", "position", "spend", F.col("category_excess").alias("excess"),
                 "share", "top_supplier_share")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.stats import exact_median
-from ..functions.text import clean_text, hours_between, local_timestamp
+from ..functions.text import clean_text, hours_between, local_timestamp, to_integer
 from .deviation import MONEY, analysis_scope
 from .fact import point_in_time_join, reference_time
 from .schemas import declared_schema
@@ -137,9 +137,16 @@ def reconcile_mart(fact: DataFrame, monthly_mart: DataFrame, target_term: int =
 
 
 def reconcile_allocation(monthly_mart: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Member-months whose allocated parts do not add back to the deviation within the tolerance."""
+    """Member-months and regions whose allocated parts do not add back to their part of the deviation.
+
+    A month's deviation spans all of its versions, so a month split over several regions is due to each of them in
+    proportion to its spend, or to its versions when the month's total is zero.
+    """
+    total = F.max("member_month_total")
+    part = F.when(total != 0, F.sum("version_net").cast("double") / total.cast("double")).otherwise(
+        F.count(F.lit(1)) / F.max("versions_in_month"))
     g = monthly_mart.groupBy("member_id", "period", "region").agg(
-        F.max("deviation").alias("deviation"),
+        F.round((F.max("deviation").cast("double") * part).cast("decimal(30,8)"), 4).cast("decimal(38,4)").alias("deviation"),
         F.sum("allocated_deviation").cast("decimal(38,4)").alias("allocated"),
     )
     return g.where(F.abs(F.col("allocated") - F.col("deviation")) > tolerance).select(
@@ -283,8 +290,9 @@ def vanished_categories(fact: DataFrame, breaks: DataFrame, target_term: int = 5
     big = counts.where(F.col("entries") >= min_entries)
     nxt = years.select((F.col("year") - 1).alias("year"))
     candidates = big.join(nxt, "year", "left_semi")
-    present_next = counts.select("category_id", (F.col("year") - 1).alias("year"))
-    gone = candidates.join(present_next, ["category_id", "year"], "left_anti")
+    present_next = counts.select(F.col("category_id").alias("_n_cat"), (F.col("year") - 1).alias("_n_year"))
+    gone = candidates.join(
+        present_next, F.col("category_id").eqNullSafe(F.col("_n_cat")) & (F.col("year") == F.col("_n_year")), "left_anti")
     br = F.broadcast(breaks.select(F.col("category_id").cast("int").alias("_b_cat"), "start_period"))
     explained = (F.col("category_id") == F.col("_b_cat")) & (
         F.col("start_period") <= F.make_date(F.col("year") + 1, F.lit(12), F.lit(31)))
@@ -361,11 +369,29 @@ def check_point_in_time(fact: DataFrame, typed_ledger: DataFrame, members: DataF
         "entry_key", "stored_key", "recomputed_key")
 
 
-def check_known_transition(fact: DataFrame, member_id: int, switch_time: datetime, party_before: str,
-                           party_after: str) -> DataFrame:
-    """Entries of one member carrying the wrong party around a known switch (null never matches)."""
+def single_party_switch(history: DataFrame, terms: Sequence[int] = (56, 57)) -> DataFrame:
+    """The member with the smallest registry id whose history has exactly one change of party.
+
+    At most one row: registry_id, switch_time (of the first event with the new party), party_before, party_after.
+    """
+    events = history.select(
+        "queried_id", clean_text("party").alias("party"), to_integer("term").alias("term"),
+        clean_text("event_time").try_cast("timestamp_ntz").alias("time"), "event_position",
+    ).where(F.col("term").isin(list(terms)) & F.col("party").isNotNull())
+    before = F.lag("party").over(Window.partitionBy("queried_id").orderBy("time", "term", "event_position"))
+    switches = events.withColumn("before", before).where(F.col("before") != F.col("party"))
+    return switches.groupBy(F.col("queried_id").alias("registry_id")).agg(
+        F.min("time").alias("switch_time"), F.min("before").alias("party_before"), F.min("party").alias("party_after"),
+        F.count(F.lit(1)).alias("_switches"),
+    ).where("_switches = 1").drop("_switches").orderBy("registry_id").limit(1)
+
+
+def check_known_transition(fact: DataFrame, typed_ledger: DataFrame, registry_id: int, switch_time: datetime,
+                           party_before: str, party_after: str) -> DataFrame:
+    """Entries filed under a registry id that carry the wrong party around a known switch (null never matches)."""
     t = reference_time(F.col("issue_date"), F.col("period"))
-    rows = fact.where(F.col("member_id") == member_id).select("entry_key", t.alias("t"), "party_at_time")
+    own = typed_ledger.where(F.col("registry_id") == registry_id).select("entry_key")
+    rows = fact.join(own, "entry_key", "left_semi").select("entry_key", t.alias("t"), "party_at_time")
     switch = local_timestamp(switch_time)
     expected = F.when(F.col("t") < switch, F.lit(party_before)).otherwise(F.lit(party_after))
     wrong = F.col("party_at_time").isNull() | (F.col("party_at_time") != expected)

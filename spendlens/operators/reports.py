@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import exact_mean
+from ..functions.stats import exact_mean, mean_money
 from ..functions.text import clean_text
 
 MONEY = "decimal(38,2)"
@@ -15,7 +15,7 @@ MONEY = "decimal(38,2)"
 def mean_monthly_cost(wide: DataFrame) -> DataFrame:
     """Mean of member-month net totals, rounded half away from zero to 2 places."""
     months = wide.groupBy("member_id", "period_year", "period_month").agg(F.sum("net").alias("_total"))
-    return months.agg(F.round(F.avg("_total"), 2).cast(MONEY).alias("mean_monthly_cost"))
+    return months.agg(mean_money(F.sum("_total"), F.count("_total")).alias("mean_monthly_cost"))
 
 
 def _top(grouped: DataFrame, order: list, k: int) -> DataFrame:
@@ -25,7 +25,7 @@ def _top(grouped: DataFrame, order: list, k: int) -> DataFrame:
 def top_members(wide: DataFrame, k: int = 5) -> DataFrame:
     g = wide.groupBy("member_name", "published_party", "published_region").agg(
         F.count(F.lit(1)).alias("entries"),
-        F.round(F.avg("net"), 2).cast(MONEY).alias("mean_ticket"),
+        mean_money(F.sum("net"), F.count("net")).alias("mean_ticket"),
         F.sum("net").cast(MONEY).alias("total"),
     )
     return _top(g, [F.col("total").desc(), F.col("member_name").asc_nulls_last(),

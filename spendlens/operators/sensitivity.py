@@ -40,12 +40,12 @@ def baseline_sensitivity(monthly_mart: DataFrame, members: DataFrame, k: int = 1
     )
     names = members.select(F.col("version_key").alias("_vk"), "member_name")
     labelled = latest.join(names, F.col("_latest.version_key") == F.col("_vk"), "left").select(
-        "member_id", "member_name", F.col("_latest.party").alias("party"))
+        F.col("member_id").alias("_l_member"), "member_name", F.col("_latest.party").alias("party"))
     rank_mean = F.rank().over(Window.orderBy(F.col("deviation_mean").desc()))
     rank_median = F.rank().over(Window.orderBy(F.col("deviation_median").desc()))
     ranked = per_member.select("*", rank_mean.cast("int").alias("rank_mean")).select(
         "*", rank_median.cast("int").alias("rank_median"))
-    return ranked.join(labelled, "member_id", "left").select(
+    return ranked.join(labelled, F.col("member_id").eqNullSafe(F.col("_l_member")), "left").select(
         "member_id", "member_name", "party", "deviation_mean", "deviation_median", "rank_mean", "rank_median",
         (F.col("rank_mean") - F.col("rank_median")).alias("rank_change"),
         ((F.col("rank_mean") <= k) & (F.col("rank_median") > k)).alias("left_top"),

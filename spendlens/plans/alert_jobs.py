@@ -32,11 +32,15 @@ def copy_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def publish_alerts(model: LedgerModel, alerts_path: str, runs_path: str, origin: str = "scheduled",
-                   dry_run: bool = False, now: datetime | None = None, verify: bool = True) -> DataFrame:
-    """Append the unseen rows of the current snapshot to the alert log, then one row to the run log."""
+                   dry_run: bool = False, now: datetime | None = None) -> DataFrame:
+    """Append the unseen rows of the current snapshot to the alert log, then one row to the run log.
+
+    The log is compared with the metric layer as it would be after the append; if they differ, nothing is written.
+    """
     spark = model.spark
     now = now or model.params.now
-    snapshot = A.alert_snapshot(model.member_view, model.context_view, now).checkpoint()
+    alerted = model.member_view.where("alert").checkpoint()
+    snapshot = A.alert_snapshot(alerted, model.context_view, now).checkpoint()
     received = snapshot.count()
     if received == 0:
         raise EmptySnapshotError("no alerted members to publish; nothing written")
@@ -44,6 +48,8 @@ def publish_alerts(model: LedgerModel, alerts_path: str, runs_path: str, origin:
     new_rows = A.unseen_alerts(snapshot, log).checkpoint()
     rows_new = new_rows.count()
     data_as_of = snapshot.agg(F.max("data_as_of")).first()[0]
+    if not A.destination_parity(alerted, log.unionByName(new_rows.select(*A.SNAPSHOT_COLUMNS))).isEmpty():
+        raise ParityError("alert ids to publish differ from the metric layer; nothing written")
     if not dry_run:
         new_rows.select(*A.SNAPSHOT_COLUMNS).write.mode("append").parquet(alerts_path)
         runs = spark.read.parquet(runs_path)
@@ -54,10 +60,6 @@ def publish_alerts(model: LedgerModel, alerts_path: str, runs_path: str, origin:
             F.lit(origin).alias("origin"), F.lit(now).cast("timestamp").alias("run_at"),
         )
         run.write.mode("append").parquet(runs_path)
-        if verify:
-            mismatch = A.destination_parity(model.member_view, spark.read.parquet(alerts_path))
-            if not mismatch.isEmpty():
-                raise ParityError("published alert ids differ from the metric layer")
     return spark.range(1).select(
         F.lit(data_as_of).cast("timestamp").alias("data_as_of"), F.lit(received).cast("int").alias("rows_received"),
         F.lit(rows_new).cast("int").alias("rows_new"), F.lit(origin).alias("origin"),

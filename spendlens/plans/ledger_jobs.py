@@ -225,24 +225,12 @@ def metric_spend_violations(m: LedgerModel) -> DataFrame:
     }, m.params.target_term, m.params.amount_tolerance)
 
 
-def known_switch_case(m: LedgerModel) -> tuple[int, datetime, str, str] | None:
-    """A documented-style party switch taken from the history: the first member with exactly two versions of different party."""
-    two = m.members.where(~F.col("is_office") & (F.col("version_count") == 2))
-    pairs = two.groupBy("member_id").agg(
-        F.min_by("party", "version").alias("before"), F.max_by("party", "version").alias("after"),
-        F.max("started_at").alias("switch"), F.count_distinct("region").alias("regions"),
-    ).where((F.col("before") != F.col("after")) & (F.col("regions") == 1)).orderBy("member_id").limit(1).collect()
-    if not pairs:
-        return None
-    r = pairs[0]
-    return int(r["member_id"]), r["switch"], r["before"], r["after"]
-
-
 def known_transition_violations(m: LedgerModel, case: tuple[int, datetime, str, str] | None = None) -> DataFrame:
-    case = case or known_switch_case(m)
+    """``case`` is (registry id, time of the switch, party before, party after); by default one taken from the history."""
+    case = case or quality.single_party_switch(m.history).first()
     if case is None:
         return m.spark.createDataFrame([], "entry_key string, t timestamp_ntz, party_at_time string, expected_party string")
-    return quality.check_known_transition(m.fact, *case)
+    return quality.check_known_transition(m.fact, m.typed, *case)
 
 
 CHECKS = {
@@ -441,8 +429,8 @@ def table_fingerprint(spark: SparkSession, folder: str, params: LedgerParams = D
 
 
 def top_ranked_member(m: LedgerModel) -> int | None:
-    """The member ranked first (smallest id on ties): the default member to trace."""
-    row = m.ranking.orderBy("rank", "member_id").select("member_id").limit(1).collect()
+    """The member ranked first (smallest id on ties): the default member to trace. Entries without a member id are no member."""
+    row = m.ranking.where("member_id IS NOT NULL").orderBy("rank", "member_id").select("member_id").limit(1).collect()
     return int(row[0]["member_id"]) if row else None
 
 
