@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.bpe import encode_and_decode
 from spendlens.llm.decontaminate import find_passages, hit_words
+from spendlens.llm.filter_audit import audit_orders, count_failures, text_failures
 from spendlens.llm.language import fit_languages, predict_language
 from spendlens.llm.lattice import score_texts
+from spendlens.llm.mixing import cycled_weights, mix_sources
 from spendlens.llm.near_duplicates import near_duplicate_groups
 from spendlens.llm.sharding import ShardTree, number_slots, shard_of
 from spendlens.llm.token_files import read_token_files, write_token_files
@@ -116,3 +118,21 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     documents = TableFolder(spark, folder).documents.withColumn("held_out", id_bucket(7) == 2)
     scores = score_texts(documents, documents.where(~F.col("held_out")), tokenizer_file("piece_bpe_32k.model"))
     return scores.select("doc_id", (id_bucket(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove at every step of every order, by language."""
+    tables = TableFolder(spark, folder)
+    labels = tables.labels.groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    documents = tables.documents.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
+    failures = text_failures(F.col("text"))
+    counts = count_failures(documents.join(labels, "doc_id", "left"), failures, ["part"], ["good", "toxic"])
+    return audit_orders(counts, "".join(failures) + "E", ["part"], ["good", "toxic"]).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", F.col("lost_good").alias("good_lost"),
+        F.col("lost_toxic").alias("toxic_lost"), "shapley")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from every document, with sources weighing 3, 1 and 2 in turn."""
+    documents = TableFolder(spark, folder).documents
+    return mix_sources(documents, cycled_weights(documents, "source", (3, 1, 2)), share=1.5, max_passes=2)
