@@ -34,19 +34,22 @@ def text_failures(text: Column) -> dict[str, Column]:
             "D": text.rlike(r"[#$%&*|]")}
 
 
-def count_failures(documents: DataFrame, failures: Mapping[str, Column], groups: Sequence[str], flags: Sequence[str],
-                   text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Documents per ``groups`` and ``failed``, a bit per filter in order, with a count ``n`` and one for each true flag.
+def mark_failures(documents: DataFrame, failures: Mapping[str, Column], keep: Sequence[str], text: str = "text") -> DataFrame:
+    """The ``keep`` columns, ``failed`` with a bit per failed filter in order, and ``text_digest`` (null counts as empty)."""
+    bits = [F.when(fails, 1 << i).otherwise(0) for i, fails in enumerate(failures.values())]
+    return documents.select(*keep, sum(bits[1:], bits[0]).alias("failed"), F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)).alias("text_digest"))
+
+
+def count_failures(marked: DataFrame, n_filters: int, groups: Sequence[str], flags: Sequence[str], key: str = "doc_id") -> DataFrame:
+    """Documents per ``groups`` and ``failed`` of ``mark_failures``, with a count ``n`` and one for each true flag.
 
     One more filter comes last: it fails texts that some document with a smaller key also has. A null key is neither
     smaller nor greater than others. These repeats are found by counting: within a group, all documents that are not the
     first of their text. So the copies of a text are combined before they are shuffled, and no row is joined.
     """
-    bits = [F.when(fails, 1 << i).otherwise(0) for i, fails in enumerate(failures.values())]
     cell = [*groups, "failed", *flags]
-    rows = documents.select(
-        *groups, sum(bits[1:], bits[0]).alias("failed"), *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags],
-        F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)).alias("__text"), F.col(key).alias("__key"))
+    rows = marked.select(*groups, "failed", *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags],
+                         F.col("text_digest").alias("__text"), F.col(key).alias("__key"))
     copies = rows.groupBy(*cell, "__text", "__key").agg(F.count("*").alias("__n"))
     # of each text and group: all documents, those with the smallest key, and those without one
     named = F.when(F.col("__key").isNotNull(), F.struct("__key", "__n"))
@@ -56,7 +59,7 @@ def count_failures(documents: DataFrame, failures: Mapping[str, Column], groups:
     first = F.when(F.col("__first.__key") == F.col("__smallest"), F.col("__first.__n")).otherwise(0)
     counted = texts.withColumn("__smallest", smallest).groupBy(*cell).agg(
         F.sum("__all").alias("__all"), F.sum(F.coalesce(first, F.lit(0)) + F.coalesce("__unnamed", F.lit(0))).alias("__kept"))
-    repeat = 1 << len(failures)
+    repeat = 1 << n_filters
     sides = F.explode(F.array(F.struct(F.lit(0).alias("bit"), F.col("__kept").alias("n")),
                               F.struct(F.lit(repeat).alias("bit"), (F.col("__all") - F.col("__kept")).alias("n"))))
     return counted.select(*cell, sides.alias("side")).groupBy(*groups, (F.col("failed") + F.col("side.bit")).alias("failed")).agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.bpe import encode_and_decode
 from spendlens.llm.decontaminate import find_passages, hit_words
-from spendlens.llm.filter_audit import audit_orders, count_failures, text_failures
+from spendlens.llm.filter_audit import audit_orders, count_failures, mark_failures, text_failures
 from spendlens.llm.language import fit_languages, predict_language
 from spendlens.llm.lattice import score_texts
 from spendlens.llm.mixing import cycled_weights, mix_sources
@@ -124,9 +124,9 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five document filters remove at every step of every order, by language."""
     tables = TableFolder(spark, folder)
     labels = tables.labels.groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
-    documents = tables.documents.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
     failures = text_failures(F.col("text"))
-    counts = count_failures(documents.join(labels, "doc_id", "left"), failures, ["part"], ["good", "toxic"])
+    marked = mark_failures(tables.documents.withColumn("part", F.coalesce("lang", F.lit(""))), failures, ["doc_id", "part"])
+    counts = count_failures(marked.join(labels, "doc_id", "left"), len(failures), ["part"], ["good", "toxic"])
     return audit_orders(counts, "".join(failures) + "E", ["part"], ["good", "toxic"]).select(
         "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", F.col("lost_good").alias("good_lost"),
         F.col("lost_toxic").alias("toxic_lost"), "shapley")

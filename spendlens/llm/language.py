@@ -19,13 +19,16 @@ from spendlens.llm.words import ALPHANUMERIC, Words, slices, split_words
 
 BUCKET_BITS = 15
 PART_BYTES = 1 << 20  # text taken at once; its n-grams need up to a hundred times the memory
+GRAMS = 1 << 18  # n-grams weighed at once, however long their text is
 UNDETERMINED = "und"
 PREDICTION = "struct<lang: string, score: double, ambiguous: boolean>"
 
 
-def ngram_buckets(words: Words) -> np.ndarray:
-    """A hash bucket for the three bytes from each position of the word buffer on."""
-    data = np.concatenate([words.buffer, np.full(2, 32, np.uint8)]).astype(np.uint32)
+def ngram_buckets(words: Words, first: int = 0, last: int | None = None) -> np.ndarray:
+    """A hash bucket for the three bytes from each position of the word buffer on, from ``first`` to before ``last``."""
+    last = len(words.buffer) if last is None else min(last, len(words.buffer))
+    data = words.buffer[first:last + 2]
+    data = np.concatenate([data, np.full(last + 2 - first - len(data), 32, np.uint8)]).astype(np.uint32)
     value = data[:-2] | (data[1:-1] << 8) | (data[2:] << 16)
     return (value * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS)
 
@@ -64,9 +67,11 @@ class LanguageModel:
         counts = np.diff(bounds)
         outputs = np.zeros((n, self.weights.shape[1]))
         full = np.flatnonzero(counts)
-        if len(full):
-            sums = np.add.reduceat(self.weights[ngram_buckets(words)], bounds[full], axis=0, dtype=np.float64)
-            outputs[full] = sums / np.sqrt(counts[full, None])
+        for at in range(0, len(words.buffer), GRAMS):
+            weights = self.weights[ngram_buckets(words, at, at + GRAMS)]
+            here = full[(bounds[full] < at + len(weights)) & (bounds[full + 1] > at)]
+            outputs[here] += np.add.reduceat(weights, np.maximum(bounds[here] - at, 0), axis=0, dtype=np.float64)
+        outputs[full] /= np.sqrt(counts[full, None])
         loss = np.logaddexp(0, -outputs[:, None, :] * self.codes) @ self.strength
         likelihood = np.exp(loss.min(axis=1, keepdims=True) - loss)
         likelihood /= likelihood.sum(axis=1, keepdims=True)
@@ -81,8 +86,11 @@ def _count(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[
         at = 0
         for part in slices(batch.column(0), PART_BYTES):
             words = split_words(part, ALPHANUMERIC)
-            rows = np.repeat(codes[at:at + len(part)], np.diff(text_bounds(words)))
-            counts += np.bincount(rows << BUCKET_BITS | ngram_buckets(words), minlength=counts.size).reshape(counts.shape)
+            bounds = text_bounds(words)
+            for first in range(0, len(words.buffer), GRAMS):
+                grams = ngram_buckets(words, first, first + GRAMS)
+                rows = codes[at + np.searchsorted(bounds, np.arange(first, first + len(grams)), side="right") - 1]
+                counts += np.bincount(rows << BUCKET_BITS | grams, minlength=counts.size).reshape(counts.shape)
             at += len(part)
     rows, buckets = np.nonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(buckets), pa.array(counts[rows, buckets])], names=["row", "bucket", "n"])

@@ -57,7 +57,7 @@ def source_targets(sizes: DataFrame, share: float, max_passes: int) -> DataFrame
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.0, max_passes: int = 2, text: str = "text",
-                source: str = "source", keep: Sequence[str] = ("doc_id",), seed: int = 0, rows_per_range: int = 200_000) -> DataFrame:
+                source: str = "source", keep: Sequence[str] = ("doc_id",), seed: int = 0, rows_per_range: int = 10_000) -> DataFrame:
     """How much of each document goes into a mix of ``share`` times all words.
 
     ``weights`` has one row (source, weight) per source; sources without a weight above 0 take no part. Returned are the

@@ -21,6 +21,7 @@ from spendlens.llm.fingerprints import fingerprint
 from spendlens.session import work_dir
 
 N_PIVOTS = 16
+MAX_GROUP = 1_000  # fingerprints of a key that are compared with each other directly
 
 
 def pivot_table(prints: np.ndarray, n_pivots: int = N_PIVOTS) -> np.ndarray:
@@ -29,11 +30,31 @@ def pivot_table(prints: np.ndarray, n_pivots: int = N_PIVOTS) -> np.ndarray:
     return np.bitwise_count(prints[:, None] ^ pivots).astype(np.int8)
 
 
-def close_pairs(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links between rows of equal key (rows sorted by key) at ``max_bits`` or fewer differing bits.
+def close_pairs(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndarray:
+    """Links (rows i, j) between rows of equal key (rows sorted by key) at ``max_bits`` or fewer differing bits.
 
-    Pairs that earlier links already connect are left out, so a dense group gives fewer links than rows.
+    Pairs that earlier links already connect are left out, so a dense group gives fewer links than rows. A key with many
+    rows is split first: of ``max_bits`` + 1 sets of the bits in which its rows differ, two close fingerprints agree on
+    at least one, so each set's values are keys of their own.
     """
+    begins = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)) if len(keys) else np.zeros(0, int)
+    sizes = np.diff(np.append(begins, len(keys)))
+    found, small = [], np.repeat(sizes <= MAX_GROUP, sizes)
+    for first, size in zip(begins[sizes > MAX_GROUP].tolist(), sizes[sizes > MAX_GROUP].tolist()):
+        group = prints[first:first + size]
+        varying = np.bitwise_or.reduce(group ^ group[0])
+        bits = [bit for bit in range(64) if int(varying) >> bit & 1]
+        for part in range(max_bits + 1):
+            values = group & np.uint64(sum(1 << bit for bit in bits[part::max_bits + 1]))
+            order = np.argsort(values, kind="stable")
+            found.append(first + order[close_pairs(values[order], group[order], max_bits)])
+    rows = np.flatnonzero(small)
+    found.append(rows[_compare_small(keys[rows], prints[rows], max_bits)])
+    return np.concatenate(found)
+
+
+def _compare_small(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndarray:
+    """``close_pairs`` by comparing every row with the following ones of its key."""
     table, parent, links = pivot_table(prints), np.arange(len(prints)), []
     at = np.arange(len(prints))
     for lag in range(1, len(prints)):
@@ -55,13 +76,13 @@ def close_pairs(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tup
                 links.append((i, i + lag))
         while len(near) and (parent[parent] != parent).any():
             parent = parent[parent]
-    return links
+    return np.array(links, dtype=np.int64).reshape(-1, 2)
 
 
 def _link_sorted(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
     """Link rows that arrive sorted by key; the last key of a batch waits for the next one."""
     def linked(keys, prints):
-        pairs = np.array(close_pairs(keys, prints.view(np.uint64), max_bits), dtype=np.int64).reshape(-1, 2)
+        pairs = close_pairs(keys, prints.view(np.uint64), max_bits)
         return pa.RecordBatch.from_arrays([pa.array(prints[pairs[:, 0]]), pa.array(prints[pairs[:, 1]])], names=["a", "b"])
 
     keys, prints = np.zeros(0, np.int64), np.zeros(0, np.int64)

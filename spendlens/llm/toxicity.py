@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 WORDS = re.compile(r"[^\W\d_]+").findall
 PREFIXES = (4, 5, 6)
 SAMPLE_ROWS = 20_000
-MAX_FEATURES = 2_000
-KEPT = 300_000
+GRADES = 3  # severities of toxic texts
+KEPT = 100_000  # word weights that a worker remembers
 PREDICTION = "struct<severity: double, toxic: double>"
 
 
@@ -92,6 +92,20 @@ def fit_ordinal(rows: list[dict[int, float]], severity: np.ndarray, n_features:
     return theta[:n_features], theta[n_features] + np.concatenate([[0], np.cumsum(np.exp(theta[n_features + 1:]))])
 
 
+def grade_by_halves(rows: list[dict[int, float]], toxic: np.ndarray, n_features: int) -> np.ndarray:
+    """Severity 0 for clean rows and 1 to GRADES for toxic ones, by their rank under a model that hasn't seen them."""
+    severity = np.zeros(len(rows), np.int64)
+    half = np.arange(len(rows)) % 2
+    for side in (0, 1):
+        seen, graded = np.flatnonzero(half != side), np.flatnonzero((half == side) & toxic)
+        if not len(graded):
+            continue
+        weights, _ = fit_ordinal([rows[i] for i in seen], toxic[seen].astype(int), n_features, steps=150) if len(seen) else (np.zeros(n_features), None)
+        scores = np.array([sum(n * weights[c] for c, n in rows[i].items()) for i in graded])
+        severity[graded] = 1 + GRADES * np.searchsorted(np.sort(scores), scores, side="left") // len(graded)
+    return severity
+
+
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = {True: Counter(), False: Counter()}
     for batch in batches:
@@ -106,22 +120,22 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit_severity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SeverityModel:
     """Learn from ``labels`` (doc_id, toxic 0 or 1) and the texts of ``documents`` (doc_id, text).
 
-    At most ``sample_rows`` labelled rows are used, those with the lowest hash of their id. Features are those found
-    clearly more often in toxic texts. The labels name no grades, so a toxic text's severity follows from how many of
-    its words carry such features: 1 for up to one, 2 for up to four, 3 for more. Without toxic rows nothing is toxic.
+    At most ``sample_rows`` labelled rows are used, those with the lowest hash of their id; equal texts count once.
+    Features are all those found clearly more often in toxic texts. The labels name no grades, so toxic texts are graded
+    from outside: a model of toxic against clean texts is fitted on one half of the sample and ranks the toxic texts of
+    the other half, whose thirds get the severities 1 to 3. Without toxic rows nothing is toxic.
     """
     sample = (labels.select("doc_id", "toxic").where("doc_id is not null and toxic is not null").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").checkpoint()
+    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")).checkpoint()
     total = rows.groupBy(F.col("toxic") > 0).count().collect()
     size = {bool(r[0]): r[1] for r in total}
     n_toxic, n_clean = size.get(True, 0), size.get(False, 0)
     counted = rows.mapInArrow(_feature_counts, "feature string, toxic bigint, clean bigint").groupBy("feature").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     lift = (F.col("toxic") + 0.1) / (n_toxic + 1) / ((F.col("clean") + 0.1) / (n_clean + 1))
-    chosen = (counted.where((F.col("toxic") >= 3) & (lift >= 8)).orderBy(F.desc(F.col("toxic") * F.log(lift)), "feature")
-              .limit(MAX_FEATURES).select("feature").collect())
-    names = [r["feature"] for r in chosen]
+    # no more than the words of the sample
+    names = sorted(r["feature"] for r in counted.where((F.col("toxic") >= 3) & (lift >= 8)).select("feature").collect())
     if not names:
         return SeverityModel({}, np.array([50.0]))
     place = {name: i for i, name in enumerate(names)}
@@ -129,14 +143,13 @@ def fit_severity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [{place[f]: n for f, n in text_features(text).items() if f in place} for text in batch.column(0).to_pylist()]
-            words = [sum(any(f in place for f in word_features(w)) for w in set(WORDS((t or "").lower()))) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([list(r) for r in found], pa.list_(pa.int64())), pa.array([list(r.values()) for r in found], pa.list_(pa.int64())),
-                 pa.array(words, pa.int64()), batch.column(1).cast(pa.int64())], names=["columns", "counts", "words", "toxic"])
+                 batch.column(1).cast(pa.int64())], names=["columns", "counts", "toxic"])
 
-    matrix = rows.mapInArrow(project, "columns array<bigint>, counts array<bigint>, words bigint, toxic bigint").collect()
-    severity = np.array([0 if r["toxic"] <= 0 else 1 + (r["words"] > 1) + (r["words"] > 4) for r in matrix])
-    weights, thresholds = fit_ordinal([dict(zip(r["columns"], r["counts"])) for r in matrix], severity, len(names))
+    matrix = rows.mapInArrow(project, "columns array<bigint>, counts array<bigint>, toxic bigint").collect()
+    found = [dict(zip(r["columns"], r["counts"])) for r in matrix]
+    weights, thresholds = fit_ordinal(found, grade_by_halves(found, np.array([r["toxic"] > 0 for r in matrix]), len(names)), len(names))
     return SeverityModel({name: float(w) for name, w in zip(names, weights)}, thresholds)
 
 
