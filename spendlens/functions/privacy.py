@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import hmac
+import re
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +53,16 @@ def classify_tax_id(digits: Column) -> Column:
         .when(F.length(digits) == 11, F.lit("person"))
         .otherwise(F.lit("other"))
     )
+
+
+def pseudonym(name: Column, masked_id: Column, secret: str) -> Column:
+    """A stable reference to a person that only holders of ``secret`` can compute; accents, case and spacing don't matter."""
+    def refer(names: pa.Array, ids: pa.Array) -> pa.Array:
+        refs = []
+        for person, number in zip(names.to_pylist(), ids.to_pylist()):
+            plain = unicodedata.normalize("NFKD", person or "").encode("ascii", "ignore").decode()
+            plain = re.sub(r"\s+", " ", plain, flags=re.ASCII).strip(" ").upper()
+            refs.append(hmac.new(secret.encode(), f"socio|{plain}|{number or ''}".encode(), hashlib.sha256).hexdigest()[:32])
+        return pa.array(refs, pa.string())
+
+    return F.arrow_udf(refer, "string")(name, masked_id)

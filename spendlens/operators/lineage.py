@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.keys import row_fingerprint
 from .deviation import MONEY, analysis_scope
+from .fact import FACT_COLUMNS
 
 
 def table_fingerprint(ranking: DataFrame) -> DataFrame:
@@ -24,6 +26,19 @@ def table_fingerprint(ranking: DataFrame) -> DataFrame:
     )
 
 
+def fact_fingerprint(fact: DataFrame) -> DataFrame:
+    """Rows and digest per bucket of entry keys, and of the whole fact as bucket ``all``.
+
+    A row's digest covers every column but the time of ingestion. Digests are added, so neither row order nor the number
+    of tasks matters, and a difference between two builds shows in its bucket.
+    """
+    digest = F.conv(F.substring(row_fingerprint([c for c in FACT_COLUMNS if c != "ingested_at"]), 1, 15), 16, 10).cast("decimal(20,0)")
+    rows = fact.select(F.substring("entry_key", 1, 2).alias("bucket"), digest.alias("_digest"))
+    return rows.rollup("bucket").agg(
+        F.grouping("bucket").alias("_all"), F.count(F.lit(1)).alias("rows"), F.sum("_digest").cast("decimal(38,0)").alias("digest")).select(
+        F.when(F.col("_all") == 1, "all").otherwise(F.col("bucket")).alias("bucket"), "rows", "digest")
+
+
 def trace_metric(member_id: int, ranking: DataFrame, monthly_mart: DataFrame, fact: DataFrame,
                  bronze: DataFrame, target_term: int = 57, k: int = 5) -> DataFrame:
     """A member's ranked deviation recomputed from the monthly mart and the fact, with its k largest entries in bronze."""

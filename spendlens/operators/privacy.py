@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,21 @@ def personal_data_census(suppliers: DataFrame) -> DataFrame:
     )
 
 
+def person_id_scan(table: DataFrame, name: str, hashed: Sequence[str] = ("entry_key", "supplier_key")) -> DataFrame | None:
+    """Filled values of each text column of a table, and those that hold a full person id, counted in one pass.
+
+    ``hashed`` columns are digests and are left out. The text itself is never returned. None if the table has no
+    other text column.
+    """
+    columns = [f.name for f in table.schema.fields if f.dataType.simpleString() == "string" and f.name not in hashed]
+    if not columns:
+        return None
+    counts = table.agg(*[F.struct(F.count(c).alias("filled"), F.count_if(has_person_id(c)).alias("exposed")).alias(c) for c in columns])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n")) for c in columns])
+    return counts.select(F.explode(rows).alias("r")).select(
+        F.lit(name).alias("table_name"), "r.column_name", "r.n.filled", "r.n.exposed")
+
+
 # --- reference SQL (DuckDB, over the input tables registered as views) ---------------------------
 MASKED_TAX_IDS_SQL = """
 WITH ids AS (SELECT DISTINCT supplier_tax_id FROM ledger_raw WHERE supplier_tax_id IS NOT NULL),

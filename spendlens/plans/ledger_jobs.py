@@ -428,6 +428,25 @@ def table_fingerprint(spark: SparkSession, folder: str, params: LedgerParams = D
     return fingerprint(model(spark, folder, params).ranking)
 
 
+def fact_fingerprint(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
+    """Digests of the whole expense fact by bucket of entry keys."""
+    from ..operators.lineage import fact_fingerprint as fingerprint
+    return fingerprint(model(spark, folder, params).fact)
+
+
+def published_person_id_scan(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
+    """Full person ids in everything that is published, by table and text column."""
+    from ..operators.alerts import audit_queue
+    from ..operators.privacy import person_id_scan, public_projection
+    m = model(spark, folder, params).materialize(work_dir(spark, "published"), layers=("fact", "monthly"))
+    t = TableFolder(spark, folder)
+    published = {"public_role_projection": public_projection(m.bronze), "member_metric_view": m.member_view, "party_metric_view": m.party_view,
+                 "category_metric_view": m.category_view, "supplier_pareto_view": m.pareto_view,
+                 "audit_queue": audit_queue(t.read("alert_snapshots"), t.read("auditor_decisions"))}
+    scans = [person_id_scan(table, name) for name, table in published.items()]
+    return _union([scan for scan in scans if scan is not None])
+
+
 def top_ranked_member(m: LedgerModel) -> int | None:
     """The member ranked first (smallest id on ties): the default member to trace. Entries without a member id are no member."""
     row = m.ranking.where("member_id IS NOT NULL").orderBy("rank", "member_id").select("member_id").limit(1).collect()

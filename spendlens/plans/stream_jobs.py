@@ -9,6 +9,7 @@ from ..config import DEFAULT_PARAMS, LedgerParams
 from ..session import ensure_checkpoint_dir, work_dir
 from ..sources.tables import TableFolder
 from ..streaming import changes as C
+from ..streaming import deliveries, restatements
 
 
 def change_stream_upsert(spark: SparkSession, folder: str, start_after: int | None = None,
@@ -25,7 +26,7 @@ def change_stream_upsert(spark: SparkSession, folder: str, start_after: int | No
     kept = (target or run).rstrip("/")
     if start_after is None:
         start_after = C.stored_cursor(spark, f"{kept}/cursor")
-    C.deliver_in_files(feed, f"{run}/landing")
+    C.deliver_in_files(feed if start_after is None else feed.where(F.col(C.SEQUENCE) > start_after), f"{run}/landing")
     query = C.stream_upserts(spark, f"{run}/landing", f"{kept}/table", f"{run}/checkpoint", f"{run}/batches", start_after)
     query.awaitTermination()  # raises what stopped the stream
     C.keep_cursor(spark, f"{run}/batches", f"{kept}/cursor")
@@ -39,3 +40,19 @@ def changes_for_keys(spark: SparkSession, folder: str, keys: DataFrame | None =
     if keys is None:
         keys = feed.groupBy(C.KEY).agg(F.count_distinct(C.SEQUENCE).alias("_n")).where("_n > 1")
     return C.changes_for_keys(feed, keys)
+
+
+def change_delivery_log(spark: SparkSession, folder: str, target: str | None = None, last_delivery: int | None = None) -> DataFrame:
+    """Apply the deliveries that ``target`` hasn't had yet (up to ``last_delivery``) and return the whole delivery log."""
+    ensure_checkpoint_dir(spark)
+    t = TableFolder(spark, folder)
+    return deliveries.apply_deliveries(t.read("ledger_changes"), t.read("change_deliveries"), target or work_dir(spark, "deliveries"), last_delivery)
+
+
+def restated_spend(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream new changes into the kept images of all entries and compare first with current spend per member and month."""
+    ensure_checkpoint_dir(spark)
+    target = target or work_dir(spark, "images")
+    # a pattern, as a stream reads a table that is a single file only through one
+    restatements.stream_images(spark, TableFolder(spark, folder).path("ledger_change[s]"), target).awaitTermination()
+    return restatements.restated_spend(restatements.read_images(spark, target))

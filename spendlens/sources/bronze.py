@@ -8,6 +8,7 @@ else. A year with no rows is refused and leaves the table as it was.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.keys import row_fingerprint
+from .csv_files import read_text_csv
 
 # the 32 fields of a published ledger line, in source order
 SOURCE_COLUMNS: tuple[str, ...] = (
@@ -29,8 +31,6 @@ SOURCE_COLUMNS: tuple[str, ...] = (
 )
 PERSONAL_COLUMN = "member_tax_id"
 
-RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in SOURCE_COLUMNS])
-
 BRONZE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in SOURCE_COLUMNS if c != PERSONAL_COLUMN]
     + [
@@ -46,26 +46,6 @@ class EmptyLoadError(ValueError):
     """A year to load has no rows; the bronze table is left unchanged."""
 
 
-def read_raw_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
-    """Read yearly ledger CSV files (';' separated, '"' quoted, header) as all-text rows.
-
-    ``source_file`` is the file name. ``multi_line`` handles quoted line breaks but
-    makes each file a single split, so it is off unless the files need it.
-    """
-    df = (
-        spark.read.schema(RAW_SCHEMA)
-        .option("header", True)
-        .option("sep", ";")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", multi_line)
-        .option("encoding", "UTF-8")
-        .csv(paths)
-    )
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
-
-
 def file_year(source_file) -> F.Column:
     """The four-digit year in a yearly file name such as ``ledger-2024.csv``."""
     return F.regexp_extract(source_file, r"([0-9]{4})", 1).try_cast("int")
@@ -117,6 +97,16 @@ def write_year_partitions(bronze: DataFrame, path: str, years: Sequence[int]) ->
     return {y: counts[y] for y in years}
 
 
+def land_files(spark: SparkSession, files: Sequence[str], path: str, ingested_at: datetime) -> dict[int, int]:
+    """Land published yearly files in the lasting bronze table at ``path``, replacing only their years; rows per year.
+
+    A missing file, or one without data lines, is an error and leaves the table as it was.
+    """
+    raw = read_text_csv(spark, files, SOURCE_COLUMNS)
+    years = [int(re.search(r"[0-9]{4}", file.rsplit("/", 1)[-1]).group()) for file in files]
+    return write_year_partitions(land_bronze(raw, ingested_at), path, years)
+
+
 def replace_year(raw: DataFrame, path: str, year: int, ingested_at: datetime) -> int:
     """Load one yearly file into its bronze partition; returns the row count."""
     bronze = land_bronze(raw_for_years(raw, [year]), ingested_at)

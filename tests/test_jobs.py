@@ -50,13 +50,14 @@ def test_layers_reconcile(spark, request, which):
         assert grain.where(F.col("table_name") == "expense_fact_build").count() > 0
     else:
         assert grain.count() == 0
-    # entries without a member id form one null "member" spread over several regions; only
-    # those can break the per-region allocation and the member view's spend, so the spend
-    # checks run on the rows that have a member id
+    for check in ("allocation_reconciliation", "known_transition_check", "vanished_category_check"):
+        assert ledger_jobs.CHECKS[check](m).count() == 0, check
+    # entries without a member id form one null "member" spread over several regions, which the ranking counts once
+    # per region, so the spend of the views is compared on the rows that have a member id
     t = TableFolder(spark, folder)
     with_member = LedgerModel(spark, t.read("ledger_raw").where(F.trim("member_id") != ""), t.read("history_fetches"),
                               t.read("category_rules"), t.read("publication_breaks"))
-    for check in ("allocation_reconciliation", "metric_spend_reconciliation", "metric_deviation_reconciliation"):
+    for check in ("metric_spend_reconciliation", "metric_deviation_reconciliation"):
         assert ledger_jobs.CHECKS[check](with_member).count() == 0, check
 
 
@@ -105,6 +106,7 @@ def test_republishing_adds_nothing(spark, small_folder):
     first = alert_jobs.publish_alerts(m, f"{run}/alerts", f"{run}/runs", "scheduled").first()
     second = alert_jobs.publish_alerts(m, f"{run}/alerts", f"{run}/runs", "retry").first()
     assert first["rows_new"] == first["rows_received"] > 0
+    assert first["data_as_of"] == DEFAULT_PARAMS.ingested_at.replace(tzinfo=None)
     assert second["rows_new"] == 0
     assert spark.read.parquet(f"{run}/runs").count() == t.read("publication_runs").count() + 2
     dry = alert_jobs.publish_alerts(m, f"{run}/alerts", f"{run}/runs", "dry_run", dry_run=True).first()

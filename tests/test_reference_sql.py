@@ -9,6 +9,7 @@ from spendlens.operators import privacy as privacy_ops
 from spendlens.operators import reports as report_ops
 from spendlens.plans import alert_jobs, ledger_jobs, relational_jobs, stream_jobs
 from spendlens.streaming import changes as change_ops
+from spendlens.streaming import restatements
 
 from .helpers import duck, rows_of_duck, rows_of_spark
 
@@ -25,6 +26,7 @@ CASES = [
     ("publication_health", alert_jobs.publication_health, alert_ops.PUBLICATION_HEALTH_SQL),
     ("audit_queue", alert_jobs.audit_queue, alert_ops.AUDIT_QUEUE_SQL),
     ("mask_tax_id", ledger_jobs.mask_tax_id, privacy_ops.MASKED_TAX_IDS_SQL),
+    ("restated_spend", stream_jobs.restated_spend, restatements.RESTATED_SPEND_SQL),
     ("changes_for_keys", stream_jobs.changes_for_keys, change_ops.CHANGES_FOR_REPEATED_KEYS_SQL),
 ]
 
