@@ -71,11 +71,11 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.0, ma
     path = work_dir(spark, "mix")
     documents.select(
         *keep, count_words(F.col(text)).alias("size"), F.col(source).isNull().alias(SOURCE[0]),
-        F.coalesce(source, F.lit("")).alias(SOURCE[1]), F.xxhash64(F.lit(seed), *keep, text).alias("__key")).write.parquet(path)
+        F.coalesce(source, F.lit("")).alias(SOURCE[1]), F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keep, text), 1).alias("__key")).write.parquet(path)
     rows = spark.read.parquet(path)
     n_ranges = max(1, -(-rows.count() // rows_per_range))
     # keys are spread evenly, so ranges of equal width hold about equally many documents of any source
-    rows = rows.withColumn("__range", F.floor((F.shiftrightunsigned("__key", 1) / F.lit(float(1 << 63))) * n_ranges).cast("int"))
+    rows = rows.withColumn("__range", F.floor(F.col("__key") / F.lit(float(1 << 63)) * n_ranges).cast("int"))
     ranges = rows.groupBy(*SOURCE, "__range").agg(F.sum("size").alias("__words"))
     named = weights.select(F.col(source).isNull().alias(SOURCE[0]), F.coalesce(source, F.lit("")).alias(SOURCE[1]), "weight")
     sizes = ranges.groupBy(*SOURCE).agg(F.sum("__words").alias("source_size")).join(named, list(SOURCE), "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter
@@ -98,3 +99,44 @@ def lattice_log(word, logs):
                     yield logs[rest[:end]] + tail
 
     return math.log(sum(map(math.exp, ways(word))))
+
+
+def source_targets(sizes, weights, budget, max_passes):
+    """Share ``budget`` among sources by weight, none above ``max_passes`` times its size; the excess is shared again."""
+    targets, left, free = {}, budget, {s for s in sizes if weights.get(s)}
+    while free:
+        level = left / sum(weights[s] for s in free)
+        full = {s for s in free if level * weights[s] > max_passes * sizes[s]}
+        if not full:
+            return targets | {s: level * weights[s] for s in free}
+        targets |= {s: max_passes * sizes[s] for s in full}
+        left -= sum(targets[s] for s in full)
+        free -= full
+    return targets
+
+
+def filter_steps(rows, names, order):
+    """(kept, removed, redundant, unique failures, flagged removals) per step, from [(set of failed filters, flag)]."""
+    alive, steps = rows, []
+    for name in order:
+        removed = [r for r in alive if name in r[0]]
+        alive = [r for r in alive if name not in r[0]]
+        failing = sum(name in r[0] for r in rows)
+        steps.append((len(alive), len(removed), failing - len(removed), sum(r[0] == {name} for r in rows), sum(r[1] for r in removed)))
+    return steps
+
+
+def trie(conversations):
+    """Sorted (smallest member, depth, parent's, members, children, leaves, saved bytes, digest of the ends) per node."""
+    members, ends = {}, {}
+    for conv_id, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(conv_id)
+        ends.setdefault(tuple(turns), []).append(conv_id)
+    children = {node: [n for n in members if len(n) == len(node) + 1 and n[:-1] == node] for node in members}
+    leaves, saved = {}, {}
+    for node in sorted(members, key=len, reverse=True):
+        leaves[node] = sum(leaves[c] for c in children[node]) or 1
+        saved[node] = sum(saved[c] for c in children[node]) + ((len(members[node]) - 1) * len(node[-1][1].encode()) if node else 0)
+    return sorted((min(ids), len(node), min(members[node[:-1]]) if node else -1, len(ids), len(children[node]), leaves[node], saved[node],
+                   hashlib.sha256(",".join(map(str, sorted(ends.get(node, [])))).encode()).hexdigest()) for node, ids in members.items())
