@@ -2,7 +2,8 @@
 
 A text is cut into words by the tokenizer's split pattern. The words that a task has not met yet go to DuckDB, where
 one row per token position joins the table of mergeable pairs, and each word's leftmost pair of the lowest rank is
-contracted until none is left. Decoding joins token positions with the vocabulary and aggregates the pieces in order.
+contracted until none is left. Very long words are merged in overlapping windows, so that their time grows with their
+length and not with its square. Decoding joins token positions with the vocabulary and aggregates the pieces in order.
 Results of frequent words are kept, so that each is worked out once per task and not once per occurrence.
 """
 
@@ -53,6 +54,8 @@ GROUP BY number
 """
 
 KEPT = 400_000
+#: Longer words are merged in overlapping windows of this many bytes.
+WINDOW = 192
 
 
 def read_ranks(path: str) -> bytes:
@@ -84,6 +87,8 @@ class Codec:
         self.split = regex.compile(pattern).findall
         self.space_run = regex.compile(r" \s").search
         self.whole = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.sizes[list(ranks.values())] = [*map(len, ranks)]
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.spaced: dict[str, bytes] = {}
         self.plain: dict[str, bytes] = {}
@@ -103,17 +108,59 @@ class Codec:
         self.db.unregister(name)
         return result
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of each word, as bytes; a word that is a token itself has just that id."""
-        data = [word.encode() for word in words]
+    def _merge(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word once no pair merges, as bytes."""
         merged = {}
-        for part in _portions([word for word in data if word not in self.whole], 500_000):
+        for part in _portions(words, 500_000):
             ends = np.cumsum([0, *map(len, part)], dtype=np.int32)
             tokens = pa.ListArray.from_arrays(ends, self.byte_ids[np.frombuffer(b"".join(part), dtype=np.uint8)])
             result = self._query(ENCODE_SQL, "words", pa.table({"word": np.arange(len(part), dtype=np.int32), "tokens": tokens}))
             column = result["tokens"].combine_chunks()
             offsets, ids = (4 * column.offsets.to_numpy()).tolist(), column.values.to_numpy().tobytes()
             merged.update((word, ids[a:b]) for word, a, b in zip(part, offsets, offsets[1:]))
+        return merged
+
+    def _merge_long(self, words: list[bytes], window: int = WINDOW) -> dict[bytes, bytes]:
+        """The same for long words, from windows that overlap by half; larger ones for words that these can't be joined for."""
+        step = window // 2
+        merged = self._merge(list({word[at:at + window] for word in words for at in range(0, len(word), step)}))
+        joined = {word: self._join(word, merged, window) for word in words}
+        apart = [word for word, ids in joined.items() if ids is None]
+        return joined | (self._merge_long(apart, 2 * window) if apart else {})
+
+    def _join(self, word: bytes, merged: dict[bytes, bytes], window: int) -> bytes | None:
+        """The ids of a word from those of its windows, or None if two neighbours share no token.
+
+        Tokens are those of the whole word exactly if every two neighbours stay apart when merged alone, so two windows
+        can be joined at any token that both hold. Where one letter or group repeats, tokens depend on where a window
+        starts; a further window then starts at a token of the one before it.
+        """
+        def tokens(at: int) -> np.ndarray:  # where each token of a window starts, and its id
+            part = word[at:at + window]
+            if part not in merged:
+                merged.update(self._merge([part]))
+            ids = np.frombuffer(merged[part], dtype="<i4").astype(np.int64)
+            return (at + np.cumsum(self.sizes[ids]) - self.sizes[ids] << 32) + ids
+
+        step, joined, last, end = window // 2, [], tokens(0), window
+        while end < len(word):
+            for at in ((end - step) // step * step, int(last[len(last) // 2] >> 32)):
+                following = tokens(at)
+                shared = np.intersect1d(last, following, assume_unique=True)
+                if len(shared) and at + window > end:
+                    break
+            else:
+                return None
+            joined.append(last[last < shared[0]])
+            last, end = following[following >= shared[0]], at + window
+        return (np.concatenate([*joined, last]) & 0xFFFFFFFF).astype("<i4").tobytes()
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, as bytes; a word that is a token itself has just that id."""
+        data = [word.encode() for word in words]
+        rest = [word for word in data if word not in self.whole]
+        merged = self._merge([word for word in rest if len(word) <= WINDOW])
+        merged |= self._merge_long([word for word in rest if len(word) > WINDOW])
         return (self.whole.get(word) or merged[word] for word in data)
 
     def _learn(self, kept: dict[str, bytes], parts: Iterable[str], lead: str) -> None:

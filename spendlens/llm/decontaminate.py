@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +28,39 @@ LENGTHS = (1, 2, 4, 8, 16, 32, 64)
 FOUND_TYPE = "struct<n_words: bigint, spans: array<struct<first: bigint, last: bigint>>, item_ids: array<string>>"
 
 
+@dataclass
+class Patterns:
+    """Distinct patterns as stretches of the items' words, and the items that hold each.
+
+    Overlapping patterns share their bytes: pattern p is ``data[starts[p]:starts[p] + sizes[p]]``. Its items are
+    ``names[k]`` for k in ``owners[first_owner[p]:first_owner[p + 1]]``.
+    """
+
+    data: bytes
+    starts: np.ndarray
+    sizes: np.ndarray
+    n_words: np.ndarray
+    first_owner: np.ndarray
+    owners: np.ndarray
+    names: list[str | None]
+
+    def items(self, pattern: int) -> set[str]:
+        held = self.owners[self.first_owner[pattern]:self.first_owner[pattern + 1]]
+        return {self.names[k] for k in held.tolist()} - {None}
+
+
 @dataclass
 class PatternTables:
-    """Shift table and buckets of patterns that are all at least ``length`` bytes long."""
+    """Shift table and buckets of patterns that are all at least ``length`` bytes long.
+
+    The patterns of bucket b are ``numbers[bucket_of[b]:bucket_of[b + 1]]``.
+    """
 
     length: int
     block: int
     shift: np.ndarray
     bucket_of: np.ndarray
-    patterns: list[bytes]
-    n_words: np.ndarray
-    items: list[list[str]]
+    numbers: np.ndarray
 
 
 def _blocks(buffer: np.ndarray) -> np.ndarray:
@@ -50,44 +73,54 @@ def _slot(values: np.ndarray, block: int) -> np.ndarray:
     return (((values & mask) * HASH) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
-def item_patterns(items: list[tuple[str | None, str | None]], window: int) -> dict[bytes, set[str]]:
-    """The patterns of (item id, text) rows, each with the ids of the items that hold it."""
-    found: dict[bytes, set[str]] = {}
-    for item_id, text in items:
-        words = split_words(pa.array([text], pa.large_string()), ALPHANUMERIC)
-        if not len(words.starts):
-            continue
-        width = min(window, len(words.starts))
-        data = words.buffer.tobytes()
-        for start, end in zip(words.starts, words.ends[width - 1:]):
-            owners = found.setdefault(data[start:end], set())
-            if item_id is not None:
-                owners.add(item_id)
-    return found
+def _hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, base: int) -> np.ndarray:
+    """A polynomial hash of each stretch of ``data``, from running hashes of the whole."""
+    powers = np.cumprod(np.concatenate([[1], np.full(len(data), base)]).astype(np.uint64))
+    # a sum of byte times power, scaled so that equal stretches agree wherever they start
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1])])
+    return (sums[starts + sizes] - sums[starts]) * powers[len(data) - starts]
 
 
-def build_tables(patterns: dict[bytes, set[str]]) -> list[PatternTables]:
+def item_patterns(items: list[tuple[str | None, str | None]], window: int) -> Patterns:
+    """The patterns of (item id, text) rows, each with the ids of the items that hold it."""
+    words = split_words(pa.array([text for _, text in items], pa.large_string()), ALPHANUMERIC)
+    width = np.minimum(words.counts, window)
+    per_item = np.where(width > 0, words.counts - width + 1, 0)
+    owner = np.repeat(np.arange(len(items)), per_item)
+    first = np.arange(len(owner)) - np.repeat(np.cumsum(per_item) - per_item, per_item) + words.first[owner]
+    n_words = width[owner]
+    starts, sizes = words.starts[first], words.ends[first + n_words - 1] - words.starts[first]
+    data = words.buffer.tobytes()
+    one, two = (_hashes(words.buffer, starts, sizes, base) for base in (0x100000001B3, 0x5851F42D4C957F2D))
+    order = np.lexsort((owner, two, one, sizes))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(sizes[order]) != 0) | (one[order][1:] != one[order][:-1]) | (two[order][1:] != two[order][:-1])
+    for k in np.flatnonzero(~new).tolist():  # equal hashes are confirmed, so that no two patterns are ever taken for one
+        a, b = order[k - 1], order[k]
+        new[k] = data[starts[a]:starts[a] + sizes[a]] != data[starts[b]:starts[b] + sizes[b]]
+    kept = order[new]
+    return Patterns(data, starts[kept], sizes[kept].astype(np.int32), n_words[kept].astype(np.int32),
+                    np.append(np.flatnonzero(new), len(order)), owner[order].astype(np.int32), [item_id for item_id, _ in items])
+
+
+def build_tables(patterns: Patterns) -> list[PatternTables]:
     """One search structure for each group of pattern lengths that occurs."""
     tables = []
-    for low, high in zip(LENGTHS, (*LENGTHS[1:], None)):
-        group = sorted(p for p in patterns if len(p) >= low and (high is None or len(p) < high))
-        if not group:
+    blocks = _blocks(np.concatenate([np.frombuffer(patterns.data, np.uint8), np.zeros(8, np.uint8)]))
+    for low, high in zip(LENGTHS, (*LENGTHS[1:], np.inf)):
+        group = np.flatnonzero((patterns.sizes >= low) & (patterns.sizes < high))
+        if not len(group):
             continue
-        length = min(map(len, group))
+        length = int(patterns.sizes[group].min())
         block = min(8, length)
-        heads = np.zeros((len(group), length + 8), dtype=np.uint8)
-        for row, pattern in enumerate(group):
-            heads[row, :length] = np.frombuffer(pattern[:length], dtype=np.uint8)
-        shift = np.full(1 << TABLE_BITS, length - block + 1, dtype=np.int64)
-        for at in range(length - block + 1):
-            values = np.ascontiguousarray(heads[:, at:at + 8]).view("<u8")[:, 0]
-            np.minimum.at(shift, _slot(values, block), length - block - at)
-        last = _slot(np.ascontiguousarray(heads[:, length - block:length - block + 8]).view("<u8")[:, 0], block)
+        starts = patterns.starts[group]
+        shift = np.full(1 << TABLE_BITS, length - block + 1, dtype=np.int32)
+        for at in range(length - block + 1):  # later blocks leave smaller shifts
+            shift[_slot(blocks[starts + at], block)] = length - block - at
+        last = _slot(blocks[starts + length - block], block)
         order = np.argsort(last, kind="stable")
-        group = [group[i] for i in order]
-        tables.append(PatternTables(
-            length, block, shift, np.searchsorted(last[order], np.arange((1 << TABLE_BITS) + 1)), group,
-            np.array([p.count(b" ") + 1 for p in group]), [sorted(patterns[p]) for p in group]))
+        tables.append(PatternTables(length, block, shift, np.searchsorted(last[order], np.arange((1 << TABLE_BITS) + 1)).astype(np.int32),
+                                    group[order].astype(np.int32)))
     return tables
 
 
@@ -106,7 +139,7 @@ def _candidates(buffer: np.ndarray, size: int, tables: PatternTables) -> np.ndar
     return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
-def search(texts: pa.Array, groups: list[PatternTables]) -> list[tuple[int, list[tuple[int, int]], list[str]]]:
+def search(texts: pa.Array, patterns: Patterns, groups: list[PatternTables]) -> list[tuple[int, list[tuple[int, int]], list[str]]]:
     """Per text: number of words, merged spans of hit words (first, last exclusive), ids of the items found."""
     words = split_words(texts, ALPHANUMERIC)
     size = len(words.buffer)
@@ -124,13 +157,12 @@ def search(texts: pa.Array, groups: list[PatternTables]) -> list[tuple[int, list
         texts_of = np.searchsorted(words.first, begins, side="right") - 1
         for position, begin, low, high, text in zip(positions.tolist(), begins.tolist(), tables.bucket_of[slots].tolist(),
                                                     tables.bucket_of[slots + 1].tolist(), texts_of.tolist()):
-            for k in range(low, high):
-                pattern = tables.patterns[k]
-                end = position + len(pattern)
-                if data.startswith(pattern, position) and data[end] in b" \n":
+            for k in tables.numbers[low:high].tolist():
+                start, end = int(patterns.starts[k]), position + int(patterns.sizes[k])
+                if data[end:end + 1] in (b" ", b"\n") and data[position:end] == patterns.data[start:start + end - position]:
                     cover[begin] += 1
-                    cover[begin + tables.n_words[k]] -= 1
-                    owners.setdefault(text, set()).update(tables.items[k])
+                    cover[begin + patterns.n_words[k]] -= 1
+                    owners.setdefault(text, set()).update(patterns.items(k))
     hit = np.concatenate([[False], np.cumsum(cover[:-1]) > 0, [False]])
     result: list = [(int(n), [], []) for n in words.counts]
     for text, ids in owners.items():
@@ -141,9 +173,9 @@ def search(texts: pa.Array, groups: list[PatternTables]) -> list[tuple[int, list
     return result
 
 
-def _finder(groups) -> Column:
+def _finder(tables: Broadcast) -> Column:
     def find(texts: pa.Array) -> pa.Array:
-        rows = [row for part in slices(texts) for row in search(part, groups.value)]
+        rows = [row for part in slices(texts) for row in search(part, *tables.value)]
         span = pa.struct([("first", pa.int64()), ("last", pa.int64())])
         return pa.StructArray.from_arrays(
             [pa.array([r[0] for r in rows], pa.int64()),
@@ -154,7 +186,7 @@ def _finder(groups) -> Column:
 
 
 def find_passages(documents: DataFrame, items: DataFrame, text: str = "text", window: int = 10,
-                  block_bytes: int = 32 << 20, into: str = "found") -> DataFrame:
+                  block_bytes: int = 16 << 20, into: str = "found") -> DataFrame:
     """Add the column ``into``: word count, merged spans of hit words, and ids of the items found in ``text``.
 
     ``items`` has ``item_id`` and ``text``. Items are searched in blocks of about ``block_bytes`` of text, one
@@ -169,7 +201,8 @@ def find_passages(documents: DataFrame, items: DataFrame, text: str = "text", wi
     result, passes = documents, []
     for k in range(n_blocks):
         block = rows.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == k).collect()
-        tables = spark.sparkContext.broadcast(build_tables(item_patterns([tuple(r) for r in block], window)))
+        patterns = item_patterns([tuple(r) for r in block], window)
+        tables = spark.sparkContext.broadcast((patterns, build_tables(patterns)))
         name = into if n_blocks == 1 else f"__{into}_{k}"
         result = result.withColumn(name, _finder(tables)(F.col(text)))
         if n_blocks > 1:

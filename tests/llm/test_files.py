@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 
 import numpy as np
@@ -14,7 +15,7 @@ from tiktoken.load import load_tiktoken_bpe
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from spendlens.llm.bpe import SPLIT_PATTERN, decode, encode, encode_and_decode
+from spendlens.llm.bpe import SPLIT_PATTERN, WINDOW, Codec, decode, encode, encode_and_decode, read_ranks
 from spendlens.llm.sharding import ShardTree, number_slots, shard_of
 from spendlens.llm.token_files import read_documents, read_token_files, write_token_files
 from spendlens.llm.warc import parse_record, read_records, write_archives
@@ -46,6 +47,17 @@ def test_byte_bpe_equals_tiktoken_and_decodes_exactly(spark):
     assert [bytes(r["text"]) for r in odd.collect()] == [b"Hello world", b"", b""]
 
 
+def test_long_words_are_encoded_as_a_whole():
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    reference = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=load_tiktoken_bpe(path), special_tokens={})
+    draw = random.Random(2)
+    letters = lambda n, among="abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ": "".join(draw.choices(among, k=n))
+    words = [letters(WINDOW + k) for k in (-1, 0, 1, WINDOW // 2, WINDOW // 2 + 1)] + [letters(draw.randint(150, 1500), "abet") for _ in range(50)]
+    words += [letters(40_000), "b" + "a" * 40_001, letters(5_001) + "A" * 5_000 + letters(5_000), "日本語" * 500 + "の" * 701, "x-" + "─" * 997, "=" * 3_000]
+    found = Codec(read_ranks(path)).encode(words)
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in found] == [reference.encode_ordinary(w) for w in words]
+
+
 def test_token_files_hold_every_document_in_order(spark):
     path, folder = tokenizer_file("word_bpe_49k.json"), work_dir(spark, "token-test")
     reference = Tokenizer.from_file(path)
