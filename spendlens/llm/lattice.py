@@ -1,8 +1,8 @@
 """Language-model scores of texts from a subword lattice.
 
 A text's probability is the sum over all ways to cut its words into vocabulary pieces of the product of the pieces'
-probabilities. A forward recursion in log space adds them up without listing them. The vocabulary's own scores start
-the piece probabilities; expected piece counts over all training words refine them.
+probabilities. A forward recursion in log space adds them up without listing them. The vocabulary's own scores say how
+likely each piece is; expected piece counts over all training words adjust them, and the scores keep a fixed share.
 """
 
 from __future__ import annotations
@@ -150,8 +150,12 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def refine(lattice: Lattice, counts: DataFrame, n_texts: int) -> tuple[Lattice, float]:
-    """New piece probabilities from expected uses over all counted words, and the log probability of a text's end."""
+def refine(lattice: Lattice, counts: DataFrame, n_texts: int, scores: np.ndarray, share: float) -> tuple[Lattice, float]:
+    """New piece probabilities and the log probability of a text's end.
+
+    A piece's probability is ``share`` parts the vocabulary's score (``scores``, natural logs) and the rest its expected
+    uses over all counted words.
+    """
     shared = counts.sparkSession.sparkContext.broadcast(lattice)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,18 +164,23 @@ def refine(lattice: Lattice, counts: DataFrame, n_texts: int) -> tuple[Lattice,
             shared.value.score(batch.column(0).to_pylist(), batch.column(1).to_numpy().astype(np.float64), expected)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(expected))), pa.array(expected)], names=["piece", "uses"])
 
-    uses = np.full(len(lattice.pieces), 0.1)
+    uses = np.zeros(len(lattice.pieces))
     for row in counts.mapInArrow(expect, "piece bigint, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).collect():
-        uses[row["piece"]] += row["uses"]
-    ends = n_texts + 0.1
-    return Lattice(lattice.pieces, np.log(uses / (uses.sum() + ends))), math.log(ends / (uses.sum() + ends))
+        uses[row["piece"]] = row["uses"]
+    given = np.exp(scores - scores.max())
+    mixed = share * given / given.sum() + (1 - share) * uses / uses.sum() if uses.any() else given / given.sum()
+    end = (n_texts + 0.1) / (uses.sum() + n_texts + 0.2)
+    return Lattice(lattice.pieces, np.log(mixed) + math.log1p(-end)), math.log(end)
 
 
-def score_texts(documents: DataFrame, training: DataFrame, model_file: str, rounds: int = 2) -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame, model_file: str, rounds: int = 2,
+                vocabulary_share: float = 0.02) -> DataFrame:
     """Score every row of ``documents`` (doc_id, text) with models learned from the texts of ``training``.
 
     Tokens are a text's words and one end; a null text has only the end. Returns doc_id, n_tokens, n_known (tokens seen in
     training), train_tokens, base_score (smoothed word frequencies) and score (the lattice), both log10 probabilities.
+    ``vocabulary_share`` of the piece probabilities comes from the vocabulary's own scores, so that pieces which training
+    texts never use stay possible; the rest is learned in ``rounds`` of expected counts.
 
     Counts of the up to ``FREQUENT`` most frequent words travel to every task; the others are looked up by a join, so the
     result does not depend on that number.
@@ -183,9 +192,10 @@ def score_texts(documents: DataFrame, training: DataFrame, model_file: str, roun
     n_texts = training.count()
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, distinct = n_words + n_texts, n_distinct + (n_texts > 0)
-    lattice, end = Lattice(*vocabulary_pieces(model_file)), 0.0
+    pieces, scores = vocabulary_pieces(model_file)
+    lattice, end = Lattice(pieces, scores), 0.0
     for _ in range(max(1, rounds)):
-        lattice, end = refine(lattice, counts, n_texts)
+        lattice, end = refine(lattice, counts, n_texts, scores, vocabulary_share)
     room, limit = FREQUENT, None
     for row in counts.groupBy("n").count().orderBy(F.desc("n")).limit(FREQUENT).collect():
         room -= row["count"]
