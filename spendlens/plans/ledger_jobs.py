@@ -15,7 +15,7 @@ from ..config import DEFAULT_PARAMS, LedgerParams
 from ..operators import quality
 from ..session import work_dir
 from ..sources import bronze as bronze_src
-from ..sources import history as history_src
+from ..sources.snapshots import replace_snapshot
 from ..sources.tables import TableFolder
 from .medallion import LedgerModel
 
@@ -52,10 +52,7 @@ def partition_profile(spark: SparkSession, folder: str, params: LedgerParams = D
 
 def history_bronze_load(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
     """Resolve, flatten and replace the history snapshot; return it read back."""
-    snapshot = model(spark, folder, params).history
-    target = work_dir(spark, "history")
-    history_src.overwrite_snapshot(snapshot, target)
-    return history_src.read_snapshot(spark, target)
+    return replace_snapshot(model(spark, folder, params).history, work_dir(spark, "history"))
 
 
 # --- silver and gold layers ---------------------------------------------------------------

@@ -12,7 +12,7 @@ from ..operators import quality
 from ..session import ensure_checkpoint_dir, work_dir
 from ..sources import bronze as bronze_src
 from ..sources import export
-from ..sources import history as history_src
+from ..sources.snapshots import replace_snapshot
 from ..sources.tables import TableFolder, path_exists
 from . import alert_jobs, ledger_jobs
 from .medallion import LedgerModel
@@ -111,8 +111,7 @@ def daily_ledger_refresh(spark: SparkSession, folder: str, params: LedgerParams
     m = LedgerModel(spark, raw, t.read("history_fetches"), t.read("category_rules"), t.read("publication_breaks"),
                     params)
     m.__dict__["bronze"] = bronze_src.read_bronze(spark, bronze_path)
-    history_src.overwrite_snapshot(m.history, f"{lake}/history")
-    m.__dict__["history"] = history_src.read_snapshot(spark, f"{lake}/history")
+    m.__dict__["history"] = replace_snapshot(m.history, f"{lake}/history")
     steps.append(("reload_history", "ok", m.history.count(), "snapshot replaced"))
 
     layers = f"{lake}/layers/{uuid.uuid4().hex}"

@@ -2,16 +2,15 @@
 
 Each member's history is fetched from a registry service; a fetch may fail, in
 which case an older cached copy may stand in. This module resolves, per member,
-the payload to use, flattens it to one text row per event and replaces the
-history snapshot. Too many members without any payload fail the job and keep
-the previous snapshot.
+the payload to use and flattens it to one text row per event. Too many members
+without any payload fail the job, so that the stored snapshot stays.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,16 +37,6 @@ _EVENT_STRUCT = T.StructType([T.StructField(src, T.StringType(), True) for src,
 _EVENTS = T.ArrayType(_EVENT_STRUCT)
 _WRAPPED = T.StructType([T.StructField(PAYLOAD_ARRAY_FIELD, _EVENTS, True)])
 
-SNAPSHOT_SCHEMA = T.StructType(
-    [T.StructField(dst, T.StringType(), True) for _, dst in EVENT_FIELDS]
-    + [
-        T.StructField("queried_id", T.LongType(), True),
-        T.StructField("event_position", T.IntegerType(), True),
-        T.StructField("extracted_at", T.TimestampType(), True),
-        T.StructField("origin", T.StringType(), True),
-    ]
-)
-
 
 class TooManyFailedFetches(RuntimeError):
     """More members than allowed have neither a fresh nor a cached payload."""
@@ -132,12 +121,3 @@ def history_snapshot(
     resolved = resolve_payloads(history_keys(raw_ledger), fetches, use_cache)
     check_failures(resolved, max_failed_pct)
     return flatten_history(resolved, extracted_at)
-
-
-def overwrite_snapshot(df: DataFrame, path: str) -> None:
-    """Replace a whole snapshot table, schema included."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)

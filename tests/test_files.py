@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.session import work_dir
 from spendlens.sources import bronze, csv_files, rule_tables, snapshots
@@ -70,3 +71,14 @@ def test_faulty_rule_files_leave_the_stored_tables(spark, tmp_path):
     with pytest.raises(rule_tables.FaultyRulesError):
         load('5,"New",true,\n', breaks='8,June,"a",\n')
     assert sorted(r[0] for r in snapshots.read_snapshot(spark, f"{target}/category_rules").select("category_id").collect()) == [1, 2]
+
+
+def test_a_failed_write_keeps_the_stored_snapshot(spark):
+    target = work_dir(spark, "snapshot")
+    assert snapshots.replace_snapshot(spark.range(3), target).count() == 3
+    broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("lost")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        snapshots.replace_snapshot(broken, target)
+    assert snapshots.read_snapshot(spark, target).count() == 3
+    changed = snapshots.replace_snapshot(snapshots.read_snapshot(spark, target).selectExpr("id", "id * 2 AS twice"), target)  # reads what it replaces
+    assert sorted(map(tuple, changed.collect())) == [(0, 0), (1, 2), (2, 4)]
