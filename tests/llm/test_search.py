@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from corpus_pipeline import one_of_each_group
+from spendlens.llm import top_k
 from spendlens.llm.components import connected_components
 from spendlens.llm.decontaminate import find_passages, hit_words
 from spendlens.llm.near_duplicates import link_fingerprints, near_duplicate_groups
@@ -30,6 +32,20 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert len(found) == len(wanted) and {tuple(r) for r in found} == wanted
 
 
+@pytest.mark.parametrize("longest", [3, 40])
+def test_top_k_over_many_blocks_and_stripes(spark, monkeypatch, longest):
+    for name, size in {"LONGEST": longest, "QUERIES_PER_BLOCK": 7, "VECTORS_PER_STRIPE": 150, "NEED_BANDS": 4}.items():
+        monkeypatch.setattr(top_k, name, size)
+    draw = np.random.default_rng(4)
+    vectors = {i: (draw.integers(-99, 99, 5) // (1 + i % 9) ** 2).tolist() for i in range(400)}
+    vectors |= {i: [60, -60, 60, 0, 0] for i in range(400, 460)}
+    queries = [i for i in vectors if i % 10 == 0]
+    frame = spark.createDataFrame([(i, v, "") for i, v in vectors.items()], VECTORS)
+    wanted = {(q, r + 1, v, s) for q, best in plain.top_k(vectors, queries, 6).items() for r, (v, s) in enumerate(best)}
+    found = top_inner_products(frame, frame.where("id % 10 = 0"), 6).collect()
+    assert len(found) == len(wanted) and {tuple(r) for r in found} == wanted
+
+
 def test_top_k_of_few_or_no_vectors(spark):
     two = spark.createDataFrame([(0, [1, 2], ""), (1, [3, 4], "")], VECTORS)
     assert {tuple(r) for r in top_inner_products(two, two, 5).collect()} == {(0, 1, 1, 11), (1, 1, 0, 11)}
