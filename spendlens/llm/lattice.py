@@ -84,13 +84,20 @@ class Lattice:
     def _slot(hashes: np.ndarray, table: int) -> np.ndarray:
         return (hashes * (MIX + np.uint64(2 * table))) >> np.uint64(64 - SLOT_BITS)
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The piece with each hash, or -1."""
-        found = np.full(len(hashes), -1, dtype=np.int64)
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions whose hash is a piece's, and these pieces."""
+        left, rows, pieces = np.arange(len(hashes)), [], []
         for k, table in enumerate(self.tables):
             at = table[self._slot(hashes, k)]
-            found = np.where((at >= 0) & (self.hashes[at] == hashes), at, found)
-        return found
+            taken = np.flatnonzero(at >= 0)  # a piece in a later table found its slot taken in this one
+            left, hashes, at = left[taken], hashes[taken], at[taken]
+            same = self.hashes[at] == hashes
+            rows.append(left[same])
+            pieces.append(at[same])
+            left, hashes = left[~same], hashes[~same]
+            if not len(left):
+                break
+        return np.concatenate(rows), np.concatenate(pieces)
 
     def score(self, words: list[bytes], counts: np.ndarray | None = None, expected: np.ndarray | None = None) -> np.ndarray:
         """Log probability of each word; with ``counts``, add the pieces' expected uses to ``expected``."""
@@ -116,10 +123,8 @@ class Lattice:
         for end in range(1, size + 1):
             total = np.full(len(words), -np.inf)
             for length in range(1, min(end, self.longest) + 1):
-                piece = self.find(prefix[end] - prefix[end - length] * powers[length - 1])
-                some = np.flatnonzero(piece >= 0)
+                some, piece = self.find(prefix[end] - prefix[end - length] * powers[length - 1])
                 if len(some):
-                    piece = piece[some]
                     total[some] = np.logaddexp(total[some], forward[end - length][some] + self.logs[piece])
                     if counts is not None:
                         edges.append((end - length, end, some, piece))
