@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.keys import row_fingerprint
+from ..session import unsorted_writes
 from .csv_files import read_text_csv
 
 # the 32 fields of a published ledger line, in source order
@@ -86,14 +87,16 @@ def write_year_partitions(bronze: DataFrame, path: str, years: Sequence[int]) ->
     empty = [y for y in years if not counts.get(y)]
     if empty:
         raise EmptyLoadError(f"no ledger rows for year(s) {empty}; bronze left unchanged")
-    (
-        bronze.where(F.col("file_year").isin(list(years)))
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", 2_000_000)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_year")
-        .parquet(path)
-    )
+    with unsorted_writes(bronze.sparkSession):
+        (
+            bronze.where(F.col("file_year").isin(list(years)))
+            .write.mode("overwrite")
+            .option("maxRecordsPerFile", 2_000_000)
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
+            .partitionBy("file_year")
+            .parquet(path)
+        )
     return {y: counts[y] for y in years}
 
 
