@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import re
 
 from pyspark.sql import functions as F
 
 from spendlens.session import OPEN_FILES_KEY, unsorted_writes
+from spendlens.sources.csv_files import csv_records
+
+
+def plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_lines_of_a_csv_file_are_not_sorted(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text('id;t\n1;"x\ny"\n2;"z"\n')
+    records = csv_records(spark, [f"file://{tmp_path}/a.csv"])
+    assert sorted(r["record"] for r in records.collect()) == ['1;"x\ny"', '2;"z"', "id;t"]
+    assert not re.search(r"line#\d+L? ASC", plan(records, capsys))
 
 
 def test_unsorted_writes_restore_the_setting(spark, tmp_path):
