@@ -7,7 +7,9 @@ typed values without ever failing a row: anything unparseable becomes null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # white space removed by trimming: ASCII white space, no-break spaces and the byte-order mark
@@ -23,10 +25,32 @@ def trim_text(c) -> Column:
     return F.btrim(col_of(c), F.lit(EDGE_SPACE))
 
 
+def trimmed_columns(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows with a trimmed copy of each named text, and those copies by name.
+
+    Trimming costs more than most casts. Expressions that use a text several times read its copy, so each text is trimmed once.
+    """
+    return df.select("*", *[trim_text(c).alias(f"_trimmed_{c}") for c in names]), {c: F.col(f"_trimmed_{c}") for c in names}
+
+
+def filled(trimmed: Column) -> Column:
+    """A trimmed text, null when nothing is left of it."""
+    return F.when(trimmed != "", trimmed)
+
+
+def whole_number(trimmed: Column, type_name: str = "int") -> Column:
+    """A trimmed text of digits with an optional sign as a number, null otherwise (including overflow)."""
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast(type_name))
+
+
+def leading_date(trimmed: Column) -> Column:
+    """The ISO YYYY-MM-DD at the start of a trimmed text as a date; null when absent or not a real date."""
+    return F.when(trimmed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(trimmed, 1, 10).try_cast("date"))
+
+
 def clean_text(c) -> Column:
     """Trimmed text, null when nothing is left."""
-    t = trim_text(c)
-    return F.when(t != "", t)
+    return filled(trim_text(c))
 
 
 def is_blank(c) -> Column:
@@ -42,19 +66,17 @@ def digits_only(c) -> Column:
 
 def to_integer(c, type_name: str = "int") -> Column:
     """An optionally signed integer text as a number, null otherwise (including overflow)."""
-    t = clean_text(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(type_name))
+    return whole_number(trim_text(c), type_name)
 
 
 def to_decimal(c, precision: int = 14, scale: int = 2) -> Column:
     """A decimal text with a dot separator as a decimal; null when blank or unparseable."""
-    return clean_text(c).try_cast(f"decimal({precision},{scale})")
+    return trim_text(c).try_cast(f"decimal({precision},{scale})")
 
 
 def iso_date(c) -> Column:
     """The leading ISO YYYY-MM-DD of a text as a date; null when absent or not a real date."""
-    head = F.regexp_extract(trim_text(c), r"^([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return F.when(head != "", head.try_cast("date"))
+    return leading_date(trim_text(c))
 
 
 def month_start(year: Column, month: Column) -> Column:

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_text, digits_only, iso_date, month_start, to_decimal, to_integer
+from ..functions.text import (
+    clean_text, digits_only, filled, leading_date, month_start, to_integer, trimmed_columns, whole_number,
+)
+
+AMOUNT = "decimal(14,2)"
+TRIMMED_COLUMNS = (
+    "member_name", "registry_id", "member_id", "published_region", "published_party", "term", "category_id",
+    "category_name", "spec_id", "spec_name", "supplier_name", "document_number", "document_type", "issue_date", "gross",
+    "disallowed", "net", "period_month", "period_year", "instalment", "route", "refund_date", "refund", "document_id",
+    "document_url",
+)
 
 
 def type_ledger(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -18,43 +28,45 @@ def type_ledger(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     month and ``is_office`` marks spenders without a registry id. ``keep`` names
     extra columns to carry through unchanged.
     """
-    registry_id = to_integer("registry_id")
-    spec_id = to_integer("spec_id")
-    instalment = to_integer("instalment")
-    document_id = to_integer("document_id", "bigint")
-    region = clean_text("published_region")
-    period_year = to_integer("period_year")
-    period_month = to_integer("period_month")
-    return bronze.select(
+    rows, text = trimmed_columns(bronze, TRIMMED_COLUMNS)
+    registry_id = whole_number(text["registry_id"])
+    spec_id = whole_number(text["spec_id"])
+    instalment = whole_number(text["instalment"])
+    document_id = whole_number(text["document_id"], "bigint")
+    region = filled(text["published_region"])
+    period_year = whole_number(text["period_year"])
+    period_month = whole_number(text["period_month"])
+    no_amount = F.lit(0).cast(AMOUNT)
+    return rows.select(
         F.col("entry_key"),
-        clean_text("member_name").alias("member_name"),
+        filled(text["member_name"]).alias("member_name"),
         registry_id.alias("registry_id"),
-        to_integer("member_id").alias("member_id"),
+        whole_number(text["member_id"]).alias("member_id"),
         registry_id.isNull().alias("is_office"),
         F.when(region != "NA", region).alias("published_region"),
-        clean_text("published_party").alias("published_party"),
-        to_integer("term").alias("term"),
-        to_integer("category_id").alias("category_id"),
-        clean_text("category_name").alias("category_name"),
+        filled(text["published_party"]).alias("published_party"),
+        whole_number(text["term"]).alias("term"),
+        whole_number(text["category_id"]).alias("category_id"),
+        filled(text["category_name"]).alias("category_name"),
         F.when(spec_id != 0, spec_id).alias("spec_id"),
-        clean_text("spec_name").alias("spec_name"),
-        clean_text("supplier_name").alias("supplier_name"),
+        filled(text["spec_name"]).alias("spec_name"),
+        filled(text["supplier_name"]).alias("supplier_name"),
         digits_only("supplier_tax_id").alias("supplier_tax_id"),
-        clean_text("document_number").alias("document_number"),
-        to_integer("document_type").alias("document_type"),
-        iso_date("issue_date").alias("issue_date"),
-        to_decimal("gross").alias("gross"),
-        F.coalesce(to_decimal("disallowed"), F.when(clean_text("disallowed").isNull(), F.lit(0).cast("decimal(14,2)"))).alias("disallowed"),
-        to_decimal("net").alias("net"),
+        filled(text["document_number"]).alias("document_number"),
+        whole_number(text["document_type"]).alias("document_type"),
+        leading_date(text["issue_date"]).alias("issue_date"),
+        text["gross"].try_cast(AMOUNT).alias("gross"),
+        F.coalesce(text["disallowed"].try_cast(AMOUNT), F.when(filled(text["disallowed"]).isNull(), no_amount)).alias("disallowed"),
+        text["net"].try_cast(AMOUNT).alias("net"),
         period_month.alias("period_month"),
         period_year.alias("period_year"),
         month_start(period_year, period_month).alias("period"),
         F.when(instalment != 0, instalment).alias("instalment"),
-        clean_text("route").alias("route"),
-        iso_date("refund_date").alias("refund_date"),
-        to_decimal("refund").alias("refund"),
+        filled(text["route"]).alias("route"),
+        leading_date(text["refund_date"]).alias("refund_date"),
+        text["refund"].try_cast(AMOUNT).alias("refund"),
         F.when(document_id != 0, document_id).alias("document_id"),
-        clean_text("document_url").alias("document_url"),
+        filled(text["document_url"]).alias("document_url"),
         F.col("source_file"),
         F.col("ingested_at"),
         F.col("file_year"),

@@ -14,54 +14,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_text, digits_only, iso_date, to_decimal, to_integer
+from ..functions.text import digits_only, filled, leading_date, trimmed_columns, whole_number
 
 MONEY12 = "decimal(12,2)"
+TRIMMED_COLUMNS = (
+    "member_id", "member_name", "registry_id", "card_number", "published_party", "published_region", "term", "category_id",
+    "category_name", "spec_id", "spec_name", "supplier_name", "document_id", "document_number", "document_type",
+    "issue_date", "gross", "disallowed", "net", "period_month", "period_year", "instalment", "passenger", "route",
+    "batch_number", "reimbursement_number", "refund_date", "refund", "document_url",
+)
 
 
 def coerce_with_defaults(raw: DataFrame) -> DataFrame:
     """The relational cleaning: blank amounts 0, blank month 1, year 2023, term 57, instalment 0;
     dates only from a real leading ISO date; rows without a member id are dropped."""
+    rows, text = trimmed_columns(raw, TRIMMED_COLUMNS)
     zero = F.lit(0).cast(MONEY12)
 
     def money(c: str) -> Column:
-        return F.when(clean_text(c).isNull(), zero).otherwise(to_decimal(c, 12, 2))
+        return F.when(filled(text[c]).isNull(), zero).otherwise(text[c].try_cast(MONEY12))
 
     def int_or(c: str, default: int) -> Column:
-        return F.when(clean_text(c).isNull(), F.lit(default)).otherwise(to_integer(c))
-
-    region = clean_text("published_region")
-    return raw.select(
-        to_integer("member_id").alias("member_id"),
-        clean_text("member_name").alias("member_name"),
-        to_integer("registry_id").alias("registry_id"),
-        clean_text("card_number").alias("card_number"),
-        clean_text("published_party").alias("published_party"),
+        return F.when(filled(text[c]).isNull(), F.lit(default)).otherwise(whole_number(text[c]))
+
+    region = filled(text["published_region"])
+    return rows.select(
+        whole_number(text["member_id"]).alias("member_id"),
+        filled(text["member_name"]).alias("member_name"),
+        whole_number(text["registry_id"]).alias("registry_id"),
+        filled(text["card_number"]).alias("card_number"),
+        filled(text["published_party"]).alias("published_party"),
         F.when(region != "NA", region).alias("published_region"),
         int_or("term", 57).alias("term"),
-        to_integer("category_id").alias("category_id"),
-        clean_text("category_name").alias("category_name"),
-        to_integer("spec_id").alias("spec_id"),
-        clean_text("spec_name").alias("spec_name"),
-        clean_text("supplier_name").alias("supplier_name"),
+        whole_number(text["category_id"]).alias("category_id"),
+        filled(text["category_name"]).alias("category_name"),
+        whole_number(text["spec_id"]).alias("spec_id"),
+        filled(text["spec_name"]).alias("spec_name"),
+        filled(text["supplier_name"]).alias("supplier_name"),
         digits_only("supplier_tax_id").alias("supplier_tax_id"),
-        to_integer("document_id", "bigint").alias("document_id"),
-        clean_text("document_number").alias("document_number"),
-        to_integer("document_type").alias("document_type"),
-        iso_date("issue_date").alias("issue_date"),
+        whole_number(text["document_id"], "bigint").alias("document_id"),
+        filled(text["document_number"]).alias("document_number"),
+        whole_number(text["document_type"]).alias("document_type"),
+        leading_date(text["issue_date"]).alias("issue_date"),
         money("gross").alias("gross"),
         money("disallowed").alias("disallowed"),
         money("net").alias("net"),
         int_or("period_month", 1).alias("period_month"),
         int_or("period_year", 2023).alias("period_year"),
         int_or("instalment", 0).alias("instalment"),
-        clean_text("passenger").alias("passenger"),
-        clean_text("route").alias("route"),
-        to_integer("batch_number", "bigint").alias("batch_number"),
-        to_integer("reimbursement_number", "bigint").alias("reimbursement_number"),
-        iso_date("refund_date").alias("refund_date"),
-        to_decimal("refund", 12, 2).alias("refund"),
-        clean_text("document_url").alias("document_url"),
+        filled(text["passenger"]).alias("passenger"),
+        filled(text["route"]).alias("route"),
+        whole_number(text["batch_number"], "bigint").alias("batch_number"),
+        whole_number(text["reimbursement_number"], "bigint").alias("reimbursement_number"),
+        leading_date(text["refund_date"]).alias("refund_date"),
+        text["refund"].try_cast(MONEY12).alias("refund"),
+        filled(text["document_url"]).alias("document_url"),
         F.col("source_file"),
     ).where(F.col("member_id").isNotNull())
 

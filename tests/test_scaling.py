@@ -6,16 +6,36 @@ import re
 
 from pyspark.sql import functions as F
 
+from spendlens.operators.cleaning import type_ledger
+from spendlens.operators.normalize import coerce_with_defaults
 from spendlens.session import OPEN_FILES_KEY, unsorted_writes
+from spendlens.sources.bronze import SOURCE_COLUMNS
 from spendlens.sources.csv_files import csv_records
 
 
+def ledger(spark):
+    """One made-up ledger row with padded cells."""
+    cells = {"member_id": " 7\u00a0", "registry_id": "+12 ", "net": " 1.50", "issue_date": " 2024-02-30", "term": "x"}
+    row = [F.lit(cells.get(c)).cast("string").alias(c) for c in SOURCE_COLUMNS]
+    rest = [F.lit("ledger-2024.csv").alias("source_file"), F.lit("k").alias("entry_key"), F.lit(2024).alias("file_year"),
+            F.current_timestamp().alias("ingested_at")]
+    # a column of a table, not a constant, so that the plan keeps its expressions
+    return spark.createDataFrame(spark.range(1).select(*row, *rest).collect(), spark.range(1).select(*row, *rest).schema)
+
+
 def plan(df, capsys) -> str:
     capsys.readouterr()
     df.explain()
     return capsys.readouterr().out
 
 
+def test_a_text_is_trimmed_once_when_typed(spark, capsys):
+    for build in (type_ledger, coerce_with_defaults):
+        typed = build(ledger(spark)).select("registry_id", "net", "issue_date", "term")
+        assert [str(v) for v in typed.first()][:3] == ["12", "1.50", "None"]
+        assert len(re.findall(r"trim\(registry_id", plan(typed, capsys))) == 1
+
+
 def test_lines_of_a_csv_file_are_not_sorted(spark, tmp_path, capsys):
     (tmp_path / "a.csv").write_text('id;t\n1;"x\ny"\n2;"z"\n')
     records = csv_records(spark, [f"file://{tmp_path}/a.csv"])
