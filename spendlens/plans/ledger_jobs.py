@@ -24,6 +24,11 @@ def model(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAM
     return LedgerModel.from_folder(spark, folder, params)
 
 
+def stored_marts(spark: SparkSession, folder: str, params: LedgerParams, *marts: str) -> LedgerModel:
+    """The model with the named marts written once, for jobs that read them several times; they are far smaller than the fact."""
+    return model(spark, folder, params).materialize(work_dir(spark, "marts"), marts)
+
+
 # --- landing ------------------------------------------------------------------------
 def ledger_bronze_load(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
     """Land the configured yearly files into a fresh bronze table and read it back."""
@@ -136,7 +141,7 @@ def period_completeness(spark, folder, params=DEFAULT_PARAMS):
 
 def member_drilldown(spark, folder, params=DEFAULT_PARAMS):
     from ..operators.metrics import member_drilldown as drill
-    m = model(spark, folder, params)
+    m = stored_marts(spark, folder, params, "monthly", "concentration")
     return drill(m.member_view, m.category_view, m.pareto_view)
 
 
@@ -312,13 +317,13 @@ def allocation_reconciliation(spark: SparkSession, folder: str, params: LedgerPa
 
 def metric_spend_reconciliation(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
     """Spend of four metric views against the fact's comparable spend."""
-    m = model(spark, folder, params)
+    m = stored_marts(spark, folder, params, "monthly", "concentration")
     return metric_spend_violations(m)
 
 
 def metric_deviation_reconciliation(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
     """Party against member deviation, misattribution balance, one context row."""
-    m = model(spark, folder, params)
+    m = stored_marts(spark, folder, params, "monthly", "party_mart")
     return quality.reconcile_metric_deviation(m.party_view, m.member_view, m.party_mart, m.context_view)
 
 
@@ -463,7 +468,7 @@ def metric_trace(spark: SparkSession, folder: str, member_id: int | None = None,
 
 def baseline_sensitivity(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
     from ..operators.sensitivity import baseline_sensitivity as sensitivity
-    m = model(spark, folder, params)
+    m = stored_marts(spark, folder, params, "monthly")
     return sensitivity(m.monthly, m.members, params.top_n)
 
 

@@ -151,6 +151,7 @@ class LedgerModel:
         for name in layers:
             df = getattr(self, name)
             path = f"{folder.rstrip('/')}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            # the keys are hashes in hex, which this codec halves
+            df.write.mode("overwrite").option("compression", "zstd").parquet(path)
             self.__dict__[name] = self.spark.read.parquet(path)
         return self

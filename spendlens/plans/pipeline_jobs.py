@@ -27,7 +27,7 @@ def metric_export(spark: SparkSession, folder: str, params: LedgerParams = DEFAU
     ensure_checkpoint_dir(spark)
     m = LedgerModel.from_folder(spark, folder, params)
     run = work_dir(spark, "export")
-    m.materialize(f"{run}/layers", layers=("fact", "monthly"))
+    m.materialize(f"{run}/layers", layers=("monthly", "concentration", "party_mart"))
     database = f"spendlens_{uuid.uuid4().hex[:8]}"
     return export.publish_metrics(spark, m.views(), f"{run}/out", database)
 
@@ -69,6 +69,7 @@ def quality_gate_run(spark: SparkSession, folder: str, params: LedgerParams = DE
     ensure_checkpoint_dir(spark)
     run = work_dir(spark, "gate")
     m = LedgerModel.from_folder(spark, folder, params).materialize(f"{run}/layers")
+    m.materialize(f"{run}/layers", layers=("suppliers", "concentration"))
     return run_gate(m, f"{run}/violations")
 
 

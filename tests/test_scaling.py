@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.cleaning import type_ledger
 from spendlens.operators.normalize import coerce_with_defaults
+from spendlens.plans import ledger_jobs
 from spendlens.session import OPEN_FILES_KEY, unsorted_writes
 from spendlens.sources.bronze import SOURCE_COLUMNS
 from spendlens.sources.csv_files import csv_records
@@ -50,3 +51,9 @@ def test_unsorted_writes_restore_the_setting(spark, tmp_path):
         spark.range(50).withColumn("k", F.col("id") % 5).write.partitionBy("k").parquet(f"{tmp_path}/t")
     assert spark.conf.get(OPEN_FILES_KEY) == before
     assert spark.read.parquet(f"{tmp_path}/t").groupBy("k").count().where("count = 10").count() == 5
+
+
+def test_jobs_over_several_views_read_stored_marts(spark, small_folder):
+    for job in (ledger_jobs.member_drilldown, ledger_jobs.metric_spend_reconciliation):
+        files = job(spark, small_folder).inputFiles()
+        assert any("/monthly/" in f for f in files) and any("/concentration/" in f for f in files)
