@@ -43,8 +43,9 @@ def relational_extract(spark: SparkSession, folder: str, params: LedgerParams =
                        batch_rows: int = 50_000) -> DataFrame:
     """Pull the ledger from the relational store year by year, in batches, into the lake; report per year."""
     store = load_store(spark, folder, params)
-    wide = N.denormalize_ledger(store.entries(), store.read("members"), store.read("categories"),
-                                store.read("suppliers"))
+    source = work_dir(spark, "extract-source")
+    rel.rebuild_wide_table(store, source)
+    wide = rel.read_wide(spark, source)  # partitioned by accounting year, so each pull reads its own year only
     target = work_dir(spark, "extract")
     years = [r["period_year"] for r in wide.select("period_year").distinct().collect()]
     rel.extract_to_lake(lambda y: wide.where(F.col("period_year").eqNullSafe(F.lit(y))), years, target, batch_rows)

@@ -10,6 +10,7 @@ it is being overwritten.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import normalize as N
+from ..session import unsorted_writes
 from .bronze import raw_for_years
 from .tables import path_exists
 
@@ -43,6 +45,12 @@ class RelationalStore:
         staged = df.checkpoint()
         staged.write.mode("overwrite").parquet(self.table_path(name))
 
+    def stage(self, df: DataFrame) -> DataFrame:
+        """The rows stored for the rest of a load, so that each later step reads only the columns it needs."""
+        path = f"{self.path}/staging/{uuid.uuid4().hex}"
+        df.write.option("compression", "zstd").parquet(path)
+        return self.spark.read.parquet(path)
+
     def entries(self) -> DataFrame | None:
         return self.read("entries")
 
@@ -53,7 +61,7 @@ def load_year(store: RelationalStore, raw: DataFrame, year: int, ingested_at: da
     The year's earlier entries are always replaced; the new ones get ids above the current maximum.
     """
     rows = N.coerce_with_defaults(raw_for_years(raw, [year])).withColumn("load_year", F.lit(year))
-    rows = rows.checkpoint()
+    rows = store.stage(rows)
     expected = rows.count()
 
     store.replace("members", N.upsert_members(store.read("members"), rows))
@@ -68,12 +76,13 @@ def load_year(store: RelationalStore, raw: DataFrame, year: int, ingested_at: da
     others_top = 0 if existing is None else existing.agg(F.coalesce(F.max("entry_id"), F.lit(0))).scalar()
     stamped = resolved.withColumn("ingested_at", F.lit(ingested_at).cast("timestamp"))
     with_ids = N.assign_ids(stamped, ["period_year", "period_month", "member_id", "document_id", "net"],
-                            "entry_id", others_top)
-    (
-        with_ids.select(*N.ENTRY_COLUMNS)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_year").parquet(store.table_path("entries"))
-    )
+                            "entry_id", others_top, cut_lineage=store.stage)
+    with unsorted_writes(store.spark):
+        (
+            with_ids.select(*N.ENTRY_COLUMNS)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_year").parquet(store.table_path("entries"))
+        )
     return {"year": year, "entries": expected}
 
 
@@ -86,7 +95,8 @@ def rebuild_wide_table(store: RelationalStore, target: str) -> int:
     """Full idempotent rebuild of the wide table, partitioned by accounting year; returns its row count."""
     wide = N.denormalize_ledger(store.entries(), store.read("members"), store.read("categories"),
                                 store.read("suppliers"))
-    wide.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period_year").parquet(target)
+    with unsorted_writes(store.spark):
+        wide.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period_year").parquet(target)
     return read_wide(store.spark, target).count()
 
 

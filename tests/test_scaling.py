@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.cleaning import type_ledger
 from spendlens.operators.normalize import coerce_with_defaults
-from spendlens.plans import ledger_jobs
+from spendlens.plans import ledger_jobs, relational_jobs
 from spendlens.session import OPEN_FILES_KEY, unsorted_writes
 from spendlens.sources.bronze import SOURCE_COLUMNS
 from spendlens.sources.csv_files import csv_records
 
 
+def plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
 def ledger(spark):
     """One made-up ledger row with padded cells."""
     cells = {"member_id": " 7\u00a0", "registry_id": "+12 ", "net": " 1.50", "issue_date": " 2024-02-30", "term": "x"}
@@ -24,12 +30,6 @@ def ledger(spark):
     return spark.createDataFrame(spark.range(1).select(*row, *rest).collect(), spark.range(1).select(*row, *rest).schema)
 
 
-def plan(df, capsys) -> str:
-    capsys.readouterr()
-    df.explain()
-    return capsys.readouterr().out
-
-
 def test_a_text_is_trimmed_once_when_typed(spark, capsys):
     for build in (type_ledger, coerce_with_defaults):
         typed = build(ledger(spark)).select("registry_id", "net", "issue_date", "term")
@@ -57,3 +57,9 @@ def test_jobs_over_several_views_read_stored_marts(spark, small_folder):
     for job in (ledger_jobs.member_drilldown, ledger_jobs.metric_spend_reconciliation):
         files = job(spark, small_folder).inputFiles()
         assert any("/monthly/" in f for f in files) and any("/concentration/" in f for f in files)
+
+
+def test_yearly_pulls_and_reloads_keep_every_row(spark, small_folder):
+    report = relational_jobs.relational_extract(spark, small_folder, batch_rows=100).collect()
+    wide = {r["period_year"]: r["count"] for r in relational_jobs.wide(spark, small_folder).groupBy("period_year").count().collect()}
+    assert {r["period_year"]: r["rows"] for r in report} == wide
