@@ -31,12 +31,26 @@ def analysis_scope(fact: DataFrame, target_term: int = 57, level: str | None = N
     return scoped
 
 
+def spending(fact: DataFrame, target_term: int = 57) -> DataFrame:
+    """The entries in scope with the columns that the marts read."""
+    return analysis_scope(fact, target_term).select(
+        "member_id", "version_key", "period", "category_id", "supplier_key", "net", "term", "is_office", "is_closed",
+        "is_comparable", "party_at_time", "region_at_time")
+
+
 def monthly_spend(fact: DataFrame, target_term: int = 57) -> DataFrame:
     """Entries and net per member x version x period, with the member's month total and version count."""
     scoped = analysis_scope(fact, target_term)
-    grouped = scoped.groupBy("member_id", "version_key", "period").agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.sum("net").cast(MONEY).alias("version_net"),
+    # the texts are grouped first and compared afterwards: taking the greatest text of all entries would sort them
+    parts = scoped.groupBy("member_id", "version_key", "period", "region_at_time", "party_at_time").agg(
+        F.count(F.lit(1)).alias("_entries"),
+        F.sum("net").cast(MONEY).alias("_net"),
+        F.bool_or("is_closed").alias("is_closed"),
+        F.bool_or("is_comparable").alias("is_comparable"),
+    )
+    grouped = parts.groupBy("member_id", "version_key", "period").agg(
+        F.sum("_entries").alias("entries"),
+        F.sum("_net").cast(MONEY).alias("version_net"),
         F.max("region_at_time").alias("region"),
         F.max("party_at_time").alias("party"),
         F.bool_or("is_closed").alias("is_closed"),

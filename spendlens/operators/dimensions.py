@@ -64,6 +64,12 @@ def scd2_windows(versions: DataFrame) -> DataFrame:
     )
 
 
+def spenders(typed_ledger: DataFrame) -> DataFrame:
+    """Each combination of registry id, member id and name in the ledger, with its latest period and load."""
+    return typed_ledger.groupBy("registry_id", "member_id", "is_office", "member_name").agg(
+        F.max("period").alias("period"), F.max("ingested_at").alias("ingested_at"))
+
+
 def member_dimension(events: DataFrame, typed_ledger: DataFrame) -> DataFrame:
     """The point-in-time member dimension (SCD type 2).
 

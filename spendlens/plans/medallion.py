@@ -17,7 +17,7 @@ from ..config import DEFAULT_PARAMS, LedgerParams
 from ..operators import cleaning, deviation, dimensions, fact as fact_ops, metrics
 from ..sources import bronze as bronze_src
 from ..sources import history as history_src
-from ..session import work_dir
+from ..session import stored
 from ..sources.tables import TableFolder
 
 
@@ -63,17 +63,20 @@ class LedgerModel:
     def events(self) -> DataFrame:
         return cleaning.type_events(self.history)
 
+    @cached_property
+    def spenders(self) -> DataFrame:
+        """Who spends, with the latest period and load: all that the member and calendar dimensions need of the ledger."""
+        return stored(dimensions.spenders(self.typed), "spenders")
+
     @cached_property
     def members(self) -> DataFrame:
         """Written and read back, so that the planner knows its size and can broadcast it instead of shuffling the ledger."""
-        path = work_dir(self.spark, "members")
-        dimensions.member_dimension(self.events, self.typed).write.parquet(path)
-        return self.spark.read.parquet(path)
+        return stored(dimensions.member_dimension(self.events, self.spenders), "members")
 
     @cached_property
     def calendar(self) -> DataFrame:
         p = self.params
-        return dimensions.calendar_dimension(self.spark, self.typed, self.publication_breaks,
+        return dimensions.calendar_dimension(self.spark, self.spenders, self.publication_breaks,
                                              p.calendar_start, p.calendar_end, p.maturation_months)
 
     @cached_property
@@ -91,15 +94,20 @@ class LedgerModel:
         return dimensions.supplier_dimension(self.typed)
 
     # --- gold --------------------------------------------------------------------
+    @cached_property
+    def spending(self) -> DataFrame:
+        """The fact's entries and columns that the marts add up, written once so that the ledger is typed once for all of them."""
+        return stored(deviation.spending(self.fact, self.params.target_term), "spending")
+
     @cached_property
     def monthly(self) -> DataFrame:
         p = self.params
-        return deviation.member_monthly_deviation(self.fact, p.target_term, p.mad_scale)
+        return deviation.member_monthly_deviation(self.spending, p.target_term, p.mad_scale)
 
     @cached_property
     def ranking(self) -> DataFrame:
         p = self.params
-        return deviation.member_deviation_ranking(self.monthly, self.members, self.fact, p.term_start, p.target_term)
+        return deviation.member_deviation_ranking(self.monthly, self.members, self.spending, p.term_start, p.target_term)
 
     @cached_property
     def party_mart(self) -> DataFrame:
@@ -107,7 +115,7 @@ class LedgerModel:
 
     @cached_property
     def concentration(self) -> DataFrame:
-        return deviation.spend_concentration(self.fact, self.members, self.params.target_term)
+        return deviation.spend_concentration(self.spending, self.members, self.params.target_term)
 
     @cached_property
     def freshness(self) -> DataFrame:
@@ -134,7 +142,7 @@ class LedgerModel:
     @cached_property
     def context_view(self) -> DataFrame:
         p = self.params
-        return metrics.metric_context(self.monthly, self.typed, self.party_mart, self.publication_breaks, p.now, p.sla_hours)
+        return metrics.metric_context(self.monthly, self.spenders, self.party_mart, self.publication_breaks, p.now, p.sla_hours)
 
     def views(self) -> dict[str, DataFrame]:
         return {

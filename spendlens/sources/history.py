@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import to_integer
+from ..session import stored
 
 # fields of one history event in the registry payload, in the order they are flattened,
 # with the snapshot column each becomes
@@ -118,6 +119,7 @@ def history_snapshot(
     max_failed_pct: float = 1.0,
 ) -> DataFrame:
     """Resolve and flatten the members' history; fails when too many fetches are missing."""
-    resolved = resolve_payloads(history_keys(raw_ledger), fetches, use_cache)
+    keys = stored(history_keys(raw_ledger), "history-keys")  # one pass over the ledger for the check and the events
+    resolved = resolve_payloads(keys, fetches, use_cache)
     check_failures(resolved, max_failed_pct)
     return flatten_history(resolved, extracted_at)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from spendlens.operators import quality
 from spendlens.operators.cleaning import type_ledger
 from spendlens.operators.normalize import coerce_with_defaults
 from spendlens.plans import ledger_jobs, relational_jobs
@@ -63,3 +67,9 @@ def test_yearly_pulls_and_reloads_keep_every_row(spark, small_folder):
     report = relational_jobs.relational_extract(spark, small_folder, batch_rows=100).collect()
     wide = {r["period_year"]: r["count"] for r in relational_jobs.wide(spark, small_folder).groupBy("period_year").count().collect()}
     assert {r["period_year"]: r["rows"] for r in report} == wide
+
+
+@pytest.mark.parametrize("job", ["member_metric_view", "party_metric_view", "party_leaderboard", "member_drilldown", "baseline_sensitivity"])
+def test_views_read_stored_spending_and_not_the_ledger(spark, small_folder, job):
+    files = getattr(ledger_jobs, job)(spark, small_folder).inputFiles()
+    assert files and not any("ledger_raw" in f for f in files)
