@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions.stats import exact_median
 from ..functions.text import clean_text, hours_between, local_timestamp, to_integer
+from ..session import stored
 from .deviation import MONEY, analysis_scope
 from .fact import point_in_time_join, reference_time
 from .schemas import declared_schema
@@ -43,14 +44,16 @@ def check_not_null(df: DataFrame, table: str, column: str, ref: str) -> DataFram
 
 
 def check_relationship(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
-                       relation: str, severity: str = ERROR) -> DataFrame:
+                       relation: str, severity: str = ERROR, links: DataFrame | None = None) -> DataFrame:
     """Non-null foreign keys with no parent row.
 
-    Keys are made distinct before they are compared, so a key that many rows share costs one row.
+    Keys are made distinct before they are compared, so a key that many rows share costs one row; they are taken from
+    ``links`` where the child's keys are already stored. The missing ones are stored, so that the child is not read for
+    rows when there are none, and not shuffled when they are few.
     """
     keys = parent.select(F.col(parent_col).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
-    used = child.select(F.col(child_col).alias("_child")).where(F.col("_child").isNotNull()).distinct()
-    missing = used.join(keys, F.col("_child") == F.col("_parent"), "left_anti")
+    used = (child if links is None else links).select(F.col(child_col).alias("_child")).where(F.col("_child").isNotNull()).distinct()
+    missing = stored(used.join(keys, F.col("_child") == F.col("_parent"), "left_anti"), "missing-keys")
     return child.join(missing, F.col(child_col) == F.col("_child"), "left_semi").select(
         F.lit(relation).alias("relation"), F.lit(severity).alias("severity"), "entry_key",
         F.col(child_col).cast("string").alias("child_value"),

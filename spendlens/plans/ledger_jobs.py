@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, LedgerParams
 from ..operators import quality
-from ..session import work_dir
+from ..session import stored, work_dir
 from ..sources import bronze as bronze_src
 from ..sources.snapshots import replace_snapshot
 from ..sources.tables import TableFolder
@@ -188,14 +188,15 @@ def not_null_violations(m: LedgerModel) -> DataFrame:
     ])
 
 
-def relationship_violations(m: LedgerModel, include_warn: bool = True) -> DataFrame:
+def relationship_violations(m: LedgerModel, include_warn: bool = True, links: DataFrame | None = None) -> DataFrame:
+    """``links`` may hold the fact's foreign keys alone, where the fact itself is not stored."""
     frames = [
-        quality.check_relationship(m.fact, "version_key", m.members, "version_key", "version"),
-        quality.check_relationship(m.fact, "supplier_key", m.suppliers, "supplier_key", "supplier"),
-        quality.check_relationship(m.fact, "category_id", m.categories, "category_id", "category"),
+        quality.check_relationship(m.fact, "version_key", m.members, "version_key", "version", links=links),
+        quality.check_relationship(m.fact, "supplier_key", m.suppliers, "supplier_key", "supplier", links=links),
+        quality.check_relationship(m.fact, "category_id", m.categories, "category_id", "category", links=links),
     ]
     if include_warn:
-        frames.append(quality.check_relationship(m.fact, "issue_date", m.calendar, "day", "issue_date", quality.WARN))
+        frames.append(quality.check_relationship(m.fact, "issue_date", m.calendar, "day", "issue_date", quality.WARN, links))
     return _union(frames)
 
 
@@ -276,7 +277,8 @@ def not_null_check(spark: SparkSession, folder: str, params: LedgerParams = DEFA
 def relationship_check(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
     """Fact foreign keys without a parent row; issue dates off the calendar only warn."""
     m = model(spark, folder, params)
-    return relationship_violations(m)
+    links = m.fact.select("version_key", "supplier_key", "category_id", "issue_date")
+    return relationship_violations(m, links=stored(links, "links"))
 
 
 def contract_check(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:

@@ -73,3 +73,10 @@ def test_yearly_pulls_and_reloads_keep_every_row(spark, small_folder):
 def test_views_read_stored_spending_and_not_the_ledger(spark, small_folder, job):
     files = getattr(ledger_jobs, job)(spark, small_folder).inputFiles()
     assert files and not any("ledger_raw" in f for f in files)
+
+
+def test_orphans_are_looked_up_from_stored_keys(spark):
+    child = spark.createDataFrame([("e1", "a"), ("e2", "b")], "entry_key string, k string")
+    found = quality.check_relationship(child, "k", spark.createDataFrame([("a",)], "p string"), "p", "some", links=child.select("k"))
+    assert [r["entry_key"] for r in found.collect()] == ["e2"]
+    assert any("/missing-keys" in f for f in found.inputFiles())
