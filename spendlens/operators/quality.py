@@ -113,7 +113,18 @@ def check_sla(freshness: DataFrame) -> DataFrame:
 
 # --- reconciliations ---------------------------------------------------------------------
 def reconcile_fact(bronze: DataFrame, fact: DataFrame) -> DataFrame:
-    """One row with the six figures when fact and bronze differ in rows, distinct keys or net."""
+    """One row with the six figures when fact and bronze differ in rows, distinct keys or net.
+
+    Distinct keys are counted only if the sums of the keys' hashes differ, or rows or net do: equal keys need no shuffle.
+    """
+    def totals(rows: DataFrame, net: Column, name: str) -> DataFrame:
+        return rows.agg(F.struct(F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64("entry_key").cast("decimal(20,0)")).alias("keys"),
+                                 F.sum(net).cast(MONEY).alias("net")).alias(name))
+
+    # one row each, and none or one left
+    differing = stored(totals(bronze, F.col("net").try_cast("decimal(14,2)"), "a").crossJoin(totals(fact, F.col("net"), "b"))
+                       .where(~F.col("a").eqNullSafe(F.col("b"))).select(F.lit(True).alias("_differ")), "differing-totals")
+    bronze, fact = bronze.crossJoin(F.broadcast(differing)), fact.crossJoin(F.broadcast(differing))
     of_bronze = bronze.agg(
         F.count(F.lit(1)).alias("bronze_rows"), F.count_distinct("entry_key").alias("bronze_keys"),
         F.sum(F.col("net").try_cast("decimal(14,2)")).cast(MONEY).alias("bronze_net"))
@@ -356,18 +367,41 @@ def check_scd_windows(members: DataFrame) -> DataFrame:
     return faults.select("fault", "member_id", "version").unionByName(current)
 
 
+def _entry_bucket() -> Column:
+    return F.pmod(F.xxhash64("entry_key"), F.lit(1 << 16))
+
+
+def _differing_buckets(stored_keys: DataFrame, recomputed: DataFrame, entries: DataFrame) -> DataFrame:
+    """Buckets of entries whose two sets of version keys differ, or where an entry got several versions.
+
+    Only counts and sums of hashes per bucket are compared, so ledgers that agree are never shuffled.
+    """
+    def digest(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(_entry_bucket().alias("bucket")).agg(F.struct(
+            F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64("entry_key", key).cast("decimal(20,0)")).alias("sum")).alias(name))
+
+    rows = entries.groupBy(_entry_bucket().alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    both = digest(stored_keys, "stored_key", "a").join(digest(recomputed, "recomputed_key", "b"), "bucket", "left").join(rows, "bucket", "left")
+    return both.where(~F.col("a").eqNullSafe(F.col("b")) | ~F.col("a.rows").eqNullSafe(F.col("n"))).select("bucket")
+
+
 def check_point_in_time(fact: DataFrame, typed_ledger: DataFrame, members: DataFrame) -> DataFrame:
     """Entries whose stored version differs from the one recomputed through the registry id."""
-    entries = typed_ledger.where(~F.col("is_office")).select(
-        "entry_key", "registry_id", "issue_date", "period").dropDuplicates(["entry_key"])
-    probe = entries.select(
-        "entry_key", "registry_id", F.lit(False).alias("is_office"), F.lit(None).cast("int").alias("member_id"),
-        reference_time(F.col("issue_date"), F.col("period")).alias("_t"),
-    )
-    recomputed = point_in_time_join(probe, members).select(
-        F.col("entry_key").alias("_e"), F.col("version_key").alias("recomputed_key"))
-    stored = fact.where(~F.col("is_office")).select("entry_key", F.col("version_key").alias("stored_key"))
-    joined = stored.join(recomputed, F.col("entry_key") == F.col("_e"), "left")
+    entries = typed_ledger.where(~F.col("is_office")).select("entry_key", "registry_id", "issue_date", "period")
+
+    def recompute(rows: DataFrame) -> DataFrame:
+        probe = rows.select(
+            "entry_key", "registry_id", F.lit(False).alias("is_office"), F.lit(None).cast("int").alias("member_id"),
+            reference_time(F.col("issue_date"), F.col("period")).alias("_t"),
+        )
+        return point_in_time_join(probe, members).select("entry_key", F.col("version_key").alias("recomputed_key"))
+
+    kept = fact.where(~F.col("is_office")).select("entry_key", F.col("version_key").alias("stored_key"))
+    # at most one short row per bucket
+    suspects = F.broadcast(stored(_differing_buckets(kept, recompute(entries), entries), "differing-buckets"))
+    unsure = _entry_bucket() == F.col("bucket")
+    recomputed = recompute(entries.join(suspects, unsure, "left_semi").dropDuplicates(["entry_key"])).withColumnRenamed("entry_key", "_e")
+    joined = kept.join(suspects, unsure, "left_semi").join(recomputed, F.col("entry_key") == F.col("_e"), "left")
     return joined.where(~F.col("stored_key").eqNullSafe(F.col("recomputed_key"))).select(
         "entry_key", "stored_key", "recomputed_key")
 
@@ -393,7 +427,8 @@ def check_known_transition(fact: DataFrame, typed_ledger: DataFrame, registry_id
                            party_before: str, party_after: str) -> DataFrame:
     """Entries filed under a registry id that carry the wrong party around a known switch (null never matches)."""
     t = reference_time(F.col("issue_date"), F.col("period"))
-    own = typed_ledger.where(F.col("registry_id") == registry_id).select("entry_key")
+    # one member's entries: stored, so that their size is known and the fact is not shuffled for them
+    own = stored(typed_ledger.where(F.col("registry_id") == registry_id).select("entry_key"), "own-entries")
     rows = fact.join(own, "entry_key", "left_semi").select("entry_key", t.alias("t"), "party_at_time")
     switch = local_timestamp(switch_time)
     expected = F.when(F.col("t") < switch, F.lit(party_before)).otherwise(F.lit(party_after))

@@ -80,3 +80,27 @@ def test_orphans_are_looked_up_from_stored_keys(spark):
     found = quality.check_relationship(child, "k", spark.createDataFrame([("a",)], "p string"), "p", "some", links=child.select("k"))
     assert [r["entry_key"] for r in found.collect()] == ["e2"]
     assert any("/missing-keys" in f for f in found.inputFiles())
+
+
+def test_only_differing_entries_are_compared_in_detail(spark):
+    day = dt.date(2024, 5, 1)
+    members = spark.createDataFrame(
+        [("v1", 1, False, "P", "R", dt.datetime(2020, 1, 1), dt.datetime(2030, 1, 1))],
+        "version_key string, registry_id int, is_office boolean, party string, region string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    typed = spark.createDataFrame([(k, 1, False, day, day) for k in ("a", "b", "b", "c")],
+                                  "entry_key string, registry_id int, is_office boolean, issue_date date, period date")
+    schema = "entry_key string, version_key string, is_office boolean, net decimal(14,2)"
+    right = [(k, "v1", False, Decimal(1)) for k in ("a", "b", "b", "c")]
+    wrong = [*right[:3], ("c", "v0", False, Decimal(1)), ("d", "v1", False, Decimal(1))]
+    checked = quality.check_point_in_time(spark.createDataFrame(wrong, schema), typed, members)
+    assert sorted(map(tuple, checked.collect())) == [("c", "v0", "v1"), ("d", "v1", None)]
+    assert any("/differing-buckets" in f for f in checked.inputFiles())
+    assert quality.check_point_in_time(spark.createDataFrame(right, schema), typed, members).isEmpty()
+    twice = members.unionByName(members.withColumn("version_key", F.lit("v2")))  # overlapping windows give two versions
+    both = [(k, v, False, Decimal(1)) for k, *_ in right for v in ("v1", "v2")]
+    assert quality.check_point_in_time(spark.createDataFrame(both, schema), typed, twice).count() == 8
+
+    bronze = spark.createDataFrame([(k, "1.00") for k, *_ in right], "entry_key string, net string")
+    assert quality.reconcile_fact(bronze, spark.createDataFrame(right, schema)).isEmpty()
+    figures = quality.reconcile_fact(bronze, spark.createDataFrame(wrong, schema)).first()
+    assert tuple(figures) == (4, 5, 3, 4, Decimal("4.00"), Decimal("5.00"))
