@@ -75,7 +75,9 @@ def load_year(store: RelationalStore, raw: DataFrame, year: int, ingested_at: da
     existing = store.entries()
     others_top = 0 if existing is None else existing.agg(F.coalesce(F.max("entry_id"), F.lit(0))).scalar()
     stamped = resolved.withColumn("ingested_at", F.lit(ingested_at).cast("timestamp"))
-    with_ids = N.assign_ids(stamped, ["period_year", "period_month", "member_id", "document_id", "net"],
+    # only what an entry keeps is sorted and stored again
+    kept = stamped.select(*[c for c in N.ENTRY_COLUMNS if c != "entry_id"])
+    with_ids = N.assign_ids(kept, ["period_year", "period_month", "member_id", "document_id", "net"],
                             "entry_id", others_top, cut_lineage=store.stage)
     with unsorted_writes(store.spark):
         (
