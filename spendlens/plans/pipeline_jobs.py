@@ -101,11 +101,13 @@ def daily_ledger_refresh(spark: SparkSession, folder: str, params: LedgerParams
     steps = []
     raw = t.read("ledger_raw")
     bronze_path = f"{lake}/bronze"
+    current = max(params.years)
     if not path_exists(spark, bronze_path):
-        bronze_src.load_years(raw, bronze_path, list(params.years), params.ingested_at)
+        earlier = [year for year in params.years if year != current]
+        if earlier:
+            bronze_src.load_years(raw, bronze_path, earlier, params.ingested_at)
         for name in ("alert_snapshots", "publication_runs"):
             alert_jobs.copy_table(t.read(name), f"{lake}/{name}")
-    current = max(params.years)
     n = bronze_src.replace_year(raw, bronze_path, current, params.ingested_at)
     steps.append(("land_current_year", "ok", n, f"ledger-{current}.csv"))
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from spendlens.operators import quality
 from spendlens.operators.cleaning import type_ledger
 from spendlens.operators.normalize import coerce_with_defaults
-from spendlens.plans import ledger_jobs, relational_jobs
+from spendlens.plans import ledger_jobs, pipeline_jobs, relational_jobs
 from spendlens.session import OPEN_FILES_KEY, unsorted_writes
+from spendlens.sources import bronze
 from spendlens.sources.bronze import SOURCE_COLUMNS
 from spendlens.sources.csv_files import csv_records
 
@@ -104,3 +105,11 @@ def test_only_differing_entries_are_compared_in_detail(spark):
     assert quality.reconcile_fact(bronze, spark.createDataFrame(right, schema)).isEmpty()
     figures = quality.reconcile_fact(bronze, spark.createDataFrame(wrong, schema)).first()
     assert tuple(figures) == (4, 5, 3, 4, Decimal("4.00"), Decimal("5.00"))
+
+
+def test_a_first_refresh_lands_each_year_once(spark, small_folder, monkeypatch):
+    landed = []
+    write = bronze.write_year_partitions
+    monkeypatch.setattr(bronze, "write_year_partitions", lambda df, path, years: landed.extend(years) or write(df, path, years))
+    pipeline_jobs.daily_ledger_refresh(spark, small_folder)
+    assert sorted(landed) == [2023, 2024, 2025, 2026]
