@@ -141,7 +141,12 @@ def period_completeness(spark, folder, params=DEFAULT_PARAMS):
 
 def member_drilldown(spark, folder, params=DEFAULT_PARAMS):
     from ..operators.metrics import member_drilldown as drill
-    m = stored_marts(spark, folder, params, "monthly", "concentration")
+    m = stored_marts(spark, folder, params, "monthly")
+    alerted = stored(m.member_view.where("alert").select(F.col("member_id").alias("_alerted")), "alerted")
+    # ranks and shares are each member's own, so only the alerted members' spending is kept for them
+    m.__dict__["concentration"] = m.concentration.join(
+        F.broadcast(alerted), F.col("member_id").eqNullSafe(F.col("_alerted")), "left_semi")
+    m.materialize(work_dir(spark, "marts"), ("concentration",))
     return drill(m.member_view, m.category_view, m.pareto_view)
 
 

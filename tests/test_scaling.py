@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import quality
 from spendlens.operators.cleaning import type_ledger
+from spendlens.operators.metrics import member_drilldown as drilldown_of_views
 from spendlens.operators.normalize import coerce_with_defaults
 from spendlens.plans import ledger_jobs, pipeline_jobs, relational_jobs
 from spendlens.session import OPEN_FILES_KEY, unsorted_writes
@@ -113,3 +114,14 @@ def test_a_first_refresh_lands_each_year_once(spark, small_folder, monkeypatch):
     monkeypatch.setattr(bronze, "write_year_partitions", lambda df, path, years: landed.extend(years) or write(df, path, years))
     pipeline_jobs.daily_ledger_refresh(spark, small_folder)
     assert sorted(landed) == [2023, 2024, 2025, 2026]
+
+
+def test_drilldown_keeps_spending_of_alerted_members_only(spark, small_folder):
+    m = ledger_jobs.model(spark, small_folder)
+    m.params = m.params.with_(top_n=2)
+    found = ledger_jobs.member_drilldown(spark, small_folder, m.params)
+    kept = spark.read.parquet(*[f for f in found.inputFiles() if "/concentration/" in f])
+    alerted = {r["member_id"] for r in m.member_view.where("alert").collect()}
+    assert {r["member_id"] for r in kept.select("member_id").distinct().collect()} == alerted
+    whole = drilldown_of_views(m.member_view, m.category_view, m.pareto_view)
+    assert whole.exceptAll(found).isEmpty() and found.exceptAll(whole).isEmpty()
