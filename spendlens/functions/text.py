@@ -59,8 +59,9 @@ def is_blank(c) -> Column:
 
 
 def digits_only(c) -> Column:
-    """Only the digits of a text, null when it has none."""
-    d = F.regexp_replace(col_of(c), r"[^0-9]", "")
+    """Only the digits of a text, null when it has none. Texts of digits alone, the most, aren't rewritten."""
+    text = col_of(c)
+    d = F.when(text.rlike(r"[^0-9]"), F.regexp_replace(text, r"[^0-9]", "")).otherwise(text)
     return F.when(d != "", d)
 
 

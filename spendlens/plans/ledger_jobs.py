@@ -97,7 +97,7 @@ def member_monthly_deviation(spark, folder, params=DEFAULT_PARAMS):
 
 
 def member_deviation_ranking(spark, folder, params=DEFAULT_PARAMS):
-    return _write_read(spark, model(spark, folder, params).ranking, "ranking")
+    return _write_read(spark, stored_marts(spark, folder, params, "monthly").ranking, "ranking")
 
 
 def party_deviation_mart(spark, folder, params=DEFAULT_PARAMS):
@@ -113,7 +113,7 @@ def gold_freshness(spark, folder, params=DEFAULT_PARAMS):
 
 
 def member_metric_view(spark, folder, params=DEFAULT_PARAMS):
-    return model(spark, folder, params).member_view
+    return stored_marts(spark, folder, params, "monthly").member_view
 
 
 def party_metric_view(spark, folder, params=DEFAULT_PARAMS):

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from spendlens.functions.text import digits_only
 from spendlens.operators import quality
 from spendlens.operators.cleaning import type_ledger
 from spendlens.operators.metrics import member_drilldown as drilldown_of_views
@@ -125,3 +126,10 @@ def test_drilldown_keeps_spending_of_alerted_members_only(spark, small_folder):
     assert {r["member_id"] for r in kept.select("member_id").distinct().collect()} == alerted
     whole = drilldown_of_views(m.member_view, m.category_view, m.pareto_view)
     assert whole.exceptAll(found).isEmpty() and found.exceptAll(whole).isEmpty()
+
+
+def test_digits_alone_are_not_rewritten(spark, capsys):
+    texts = spark.createDataFrame([("12.345/0-9",), ("0042",), ("",), ("-\n",), (None,), ("\u0663a7",)], "t string")
+    digits = texts.select(digits_only("t").alias("d"))
+    assert [r["d"] for r in digits.collect()] == ["1234509", "0042", None, None, None, "7"]
+    assert "CASE WHEN RLIKE(t" in plan(digits, capsys)
