@@ -133,3 +133,11 @@ def test_digits_alone_are_not_rewritten(spark, capsys):
     digits = texts.select(digits_only("t").alias("d"))
     assert [r["d"] for r in digits.collect()] == ["1234509", "0042", None, None, None, "7"]
     assert "CASE WHEN RLIKE(t" in plan(digits, capsys)
+
+
+def test_landing_keeps_a_file_open_per_year(spark, small_folder, monkeypatch):
+    """With fewer open files than years, each task would sort and spill its rows."""
+    allowed = []
+    counted = bronze.unsorted_writes
+    monkeypatch.setattr(bronze, "unsorted_writes", lambda s, *n: allowed.append(s) or counted(s, *n))
+    assert ledger_jobs.partition_profile(spark, small_folder).count() == 4 and len(allowed) == 1
