@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, LedgerParams
 from ..operators import quality
+from ..operators.deviation import spending
 from ..session import stored, work_dir
 from ..sources import bronze as bronze_src
 from ..sources.snapshots import replace_snapshot
@@ -29,6 +30,17 @@ def stored_marts(spark: SparkSession, folder: str, params: LedgerParams, *marts:
     return model(spark, folder, params).materialize(work_dir(spark, "marts"), marts)
 
 
+def monthly_model(spark: SparkSession, folder: str, params: LedgerParams) -> LedgerModel:
+    """The model with its monthly mart written once, for jobs that need no other mart of the fact.
+
+    Months tell neither suppliers nor categories apart, so those aren't typed, keyed or stored.
+    """
+    m = model(spark, folder, params)
+    entries = spending(m.fact, params.target_term).drop("supplier_key", "category_id")
+    m.__dict__["spending"] = stored(entries, "monthly-spending")
+    return m.materialize(work_dir(spark, "marts"), ("monthly",))
+
+
 # --- landing ------------------------------------------------------------------------
 def ledger_bronze_load(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
     """Land the configured yearly files into a fresh bronze table and read it back."""
@@ -101,7 +113,7 @@ def member_deviation_ranking(spark, folder, params=DEFAULT_PARAMS):
 
 
 def party_deviation_mart(spark, folder, params=DEFAULT_PARAMS):
-    return _write_read(spark, model(spark, folder, params).party_mart, "party")
+    return _write_read(spark, monthly_model(spark, folder, params).party_mart, "party")
 
 
 def category_supplier_concentration(spark, folder, params=DEFAULT_PARAMS):
@@ -117,7 +129,7 @@ def member_metric_view(spark, folder, params=DEFAULT_PARAMS):
 
 
 def party_metric_view(spark, folder, params=DEFAULT_PARAMS):
-    return model(spark, folder, params).party_view
+    return monthly_model(spark, folder, params).party_view
 
 
 def category_metric_view(spark, folder, params=DEFAULT_PARAMS):
@@ -129,7 +141,7 @@ def supplier_pareto_view(spark, folder, params=DEFAULT_PARAMS):
 
 
 def metric_context_view(spark, folder, params=DEFAULT_PARAMS):
-    return model(spark, folder, params).context_view
+    return monthly_model(spark, folder, params).context_view
 
 
 def period_completeness(spark, folder, params=DEFAULT_PARAMS):

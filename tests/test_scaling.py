@@ -141,3 +141,12 @@ def test_landing_keeps_a_file_open_per_year(spark, small_folder, monkeypatch):
     counted = bronze.unsorted_writes
     monkeypatch.setattr(bronze, "unsorted_writes", lambda s, *n: allowed.append(s) or counted(s, *n))
     assert ledger_jobs.partition_profile(spark, small_folder).count() == 4 and len(allowed) == 1
+
+
+@pytest.mark.parametrize("job", ["party_metric_view"])
+def test_monthly_jobs_store_no_suppliers(spark, small_folder, monkeypatch, job):
+    columns = {}
+    store = ledger_jobs.stored
+    monkeypatch.setattr(ledger_jobs, "stored", lambda df, name: columns.update({name: df.columns}) or store(df, name))
+    assert any("/monthly/" in f for f in getattr(ledger_jobs, job)(spark, small_folder).inputFiles())
+    assert "net" in columns["monthly-spending"] and "supplier_key" not in columns["monthly-spending"]
