@@ -487,21 +487,21 @@ def metric_trace(spark: SparkSession, folder: str, member_id: int | None = None,
 
 def baseline_sensitivity(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
     from ..operators.sensitivity import baseline_sensitivity as sensitivity
-    m = stored_marts(spark, folder, params, "monthly")
+    m = monthly_model(spark, folder, params)
     return sensitivity(m.monthly, m.members, params.top_n)
 
 
 def ranking_agreement(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
     from ..operators.sensitivity import baseline_sensitivity as sensitivity, ranking_agreement as agreement
-    m = model(spark, folder, params)
+    m = monthly_model(spark, folder, params)
     return agreement(m.monthly, sensitivity(m.monthly, m.members, params.top_n), params.top_n)
 
 
 def party_sensitivity(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
     from ..operators.sensitivity import party_sensitivity as sensitivity
-    return sensitivity(model(spark, folder, params).monthly, params.min_party_members)
+    return sensitivity(monthly_model(spark, folder, params).monthly, params.min_party_members)
 
 
 def baseline_gap_extremes(spark: SparkSession, folder: str, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
     from ..operators.sensitivity import baseline_gap_extremes as extremes
-    return extremes(model(spark, folder, params).monthly)
+    return extremes(monthly_model(spark, folder, params).monthly)
