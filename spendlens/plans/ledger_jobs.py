@@ -164,7 +164,7 @@ def member_drilldown(spark, folder, params=DEFAULT_PARAMS):
 
 def party_leaderboard(spark, folder, params=DEFAULT_PARAMS):
     from ..operators.metrics import party_leaderboard as board
-    return board(model(spark, folder, params).party_view)
+    return board(monthly_model(spark, folder, params).party_view)
 
 
 # --- checks ----------------------------------------------------------------------------------

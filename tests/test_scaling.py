@@ -143,7 +143,7 @@ def test_landing_keeps_a_file_open_per_year(spark, small_folder, monkeypatch):
     assert ledger_jobs.partition_profile(spark, small_folder).count() == 4 and len(allowed) == 1
 
 
-@pytest.mark.parametrize("job", ["party_metric_view", "baseline_sensitivity"])
+@pytest.mark.parametrize("job", ["party_metric_view", "party_leaderboard", "baseline_sensitivity"])
 def test_monthly_jobs_store_no_suppliers(spark, small_folder, monkeypatch, job):
     columns = {}
     store = ledger_jobs.stored
