@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import stored
+
 
 def as_text(df: DataFrame) -> DataFrame:
     """Every column as its text form (what a CSV file holds)."""
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when both hold the same rows as a multiset."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def same_rows(original: DataFrame, *copies: DataFrame) -> list[bool]:
+    """For each copy, whether it holds the original's rows as a multiset; all are counted in one grouping."""
+    names = original.columns
+    tables = [table.toDF(*names).withColumn("_table", F.lit(n)) for n, table in enumerate((original, *copies))]
+    rows = reduce(DataFrame.unionAll, tables)
+    counts = rows.groupBy(*names).agg(*[F.count_if(F.col("_table") == n).alias(f"_n{n}") for n in range(len(tables))])
+    same = [F.count_if(F.col(f"_n{n}") != F.col("_n0")) == 0 for n in range(1, len(tables))]
+    return list(counts.agg(*[s.alias(f"_same{n}") for n, s in enumerate(same)]).first())
 
 
 def publish_table(spark: SparkSession, df: DataFrame, database: str, name: str) -> DataFrame:
@@ -41,11 +50,11 @@ def publish_metrics(spark: SparkSession, views: dict[str, DataFrame], folder: st
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}/tables'")
     results = []
     for name, view in views.items():
-        view = view.checkpoint()
+        view = stored(view, name)
         table = publish_table(spark, view, database, name)
-        results.append((name, "table", table.count(), same_rows(table, view)))
         parquet = publish_parquet(spark, view, f"{folder}/parquet/{name}")
-        results.append((name, "parquet", parquet.count(), same_rows(parquet, view)))
         csv = publish_csv(spark, view, f"{folder}/csv/{name}")
-        results.append((name, "csv", csv.count(), same_rows(csv, as_text(view))))
+        matches = same_rows(view, table, parquet) + same_rows(as_text(view), csv)
+        results += [(name, form, copy.count(), same)
+                    for form, copy, same in zip(("table", "parquet", "csv"), (table, parquet, csv), matches)]
     return spark.createDataFrame(results, "view_name string, format string, rows bigint, matches boolean")

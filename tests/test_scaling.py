@@ -19,6 +19,7 @@ from spendlens.session import OPEN_FILES_KEY, unsorted_writes
 from spendlens.sources import bronze
 from spendlens.sources.bronze import SOURCE_COLUMNS
 from spendlens.sources.csv_files import csv_records
+from spendlens.sources.export import same_rows
 
 
 def plan(df, capsys) -> str:
@@ -150,3 +151,13 @@ def test_monthly_jobs_store_no_suppliers(spark, small_folder, monkeypatch, job):
     monkeypatch.setattr(ledger_jobs, "stored", lambda df, name: columns.update({name: df.columns}) or store(df, name))
     assert any("/monthly/" in f for f in getattr(ledger_jobs, job)(spark, small_folder).inputFiles())
     assert "net" in columns["monthly-spending"] and "supplier_key" not in columns["monthly-spending"]
+
+
+def test_each_copy_is_compared_as_a_multiset(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "a int, b string")
+
+    one, two, none = (1, "x"), (2, None), (None, None)
+    copies = [table(two, one, one, none), table(one, two, two, none), table(one, one, two), table(one, one, two, none, none)]
+    assert same_rows(table(one, one, two, none), *copies) == [True, False, False, False]
+    assert same_rows(table(), table(), table(one)) == [True, False]
